@@ -32,8 +32,8 @@ def people_age_between_sql(people: DataFrame, lo: int = 13, hi: int = 19,
 
 
 def people_count_by_age(people: DataFrame) -> DataFrame:
-    """Number of records per age; null age forms its own group."""
-    return people.groupBy("age").agg(F.count(F.lit(1)).alias("n")).orderBy("age")
+    """Number of records per age, ordered by age; null age forms its own group, last."""
+    return people.groupBy("age").agg(F.count(F.lit(1)).alias("n")).orderBy(F.asc_nulls_last("age"))
 
 
 def avg_friends_by_age(people: DataFrame, scale: int = 2) -> DataFrame:

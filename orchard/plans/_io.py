@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orchard.session import ensure_checkpoint_dir, scratch_path
-from orchard.sources.tables import read_table, write_table
+from orchard.sources.tables import read_table, spread, write_table
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def parse_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw lines or texts to be parsed, spread over all cores when it is small."""
+    return spread(read_table(spark, data_dir, name))
+
+
 def written(df: DataFrame, label: str, order: list | None = None) -> DataFrame:
     """Write ``df`` as a table under the shared checkpoint folder and return it read back.
 

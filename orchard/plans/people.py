@@ -44,7 +44,7 @@ PEOPLE_AGE_IN_TEN_YEARS_SQL = "SELECT name, CAST(age + 10 AS INTEGER) AS age_plu
 
 PEOPLE_TEENAGERS_SQL = "SELECT person_id, name, age, friends FROM people WHERE age BETWEEN 13 AND 19"
 
-PEOPLE_COUNT_BY_AGE_SQL = "SELECT age, count(*) AS n FROM people GROUP BY age ORDER BY age"
+PEOPLE_COUNT_BY_AGE_SQL = "SELECT age, count(*) AS n FROM people GROUP BY age ORDER BY age NULLS LAST"
 
 # mean rounded half away from zero to 2 decimals, in exact integer arithmetic
 AVG_FRIENDS_BY_AGE_SQL = """

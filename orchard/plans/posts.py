@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orchard.operators import posts as ops
-from orchard.plans._io import table, written
+from orchard.plans._io import parse_input, written
 from orchard.session import ensure_checkpoint_dir, scratch_path
 from orchard.sources.posts import POST_ATTRIBUTES
 from orchard.sources.posts import parse_posts as parse_lines
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_lines(table(spark, data_dir, "post_lines"))
+    return parse_lines(parse_input(spark, data_dir, "post_lines"))
 
 
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:

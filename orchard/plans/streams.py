@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orchard.plans._io import table
+from orchard.plans._io import parse_input, table
 from orchard.session import ensure_checkpoint_dir, scratch_path
 from orchard.sources.access_log import ACCESS_LOG_PATTERN
 from orchard.sources.access_log import parse_access_log as parse_lines
@@ -20,7 +20,7 @@ SLIDE_SECONDS = 1
 
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_lines(table(spark, data_dir, "access_lines"))
+    return parse_lines(parse_input(spark, data_dir, "access_lines"))
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:

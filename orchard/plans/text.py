@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orchard.operators import text as ops
-from orchard.plans._io import table
+from orchard.plans._io import parse_input
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "documents").select("text")
+    return parse_input(spark, data_dir, "documents").select("text")
 
 
 def line_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,15 +21,12 @@ def parse_device_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
                           for i, name in enumerate(EVENT_FIELDS)])
 
 
-def payload_attributes(payload: F.Column, child: str = "nv") -> F.Column:
-    """Map of ``n`` -> ``v`` over the ``child`` elements of an XML payload's root.
-
-    The later of two children with the same name wins, a child without ``n`` is skipped
-    and a missing ``v`` gives ``''``.  Entities are decoded.  A payload that is not
-    well-formed XML (truncated, empty) gives null.
-    """
+def _payload_doc(payload: F.Column, child: str) -> F.Column:
     schema = f"{child} array<struct<_n:string,_v:string>>, {_CORRUPT} string"
-    doc = F.from_xml(payload, schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_xml(payload, schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+
+
+def _attributes_from_doc(payload: F.Column, doc: F.Column, child: str) -> F.Column:
     named = F.filter(F.coalesce(doc[child], F.array()), lambda e: e["_n"].isNotNull())
     # keep an entry only if no later entry carries the same name: the last one wins
     last_wins = F.filter(
@@ -43,5 +40,16 @@ def payload_attributes(payload: F.Column, child: str = "nv") -> F.Column:
 
 
 def extract_event_attributes(events: DataFrame, child: str = "nv") -> DataFrame:
-    """Parsed events plus ``attrs``, the payload's name/value children as a map."""
-    return events.withColumn("attrs", payload_attributes(F.col("payload"), child))
+    """Parsed events plus ``attrs``: the ``n`` -> ``v`` map of the payload root's ``child``
+    elements.
+
+    The later of two children with the same name wins, a child without ``n`` is skipped
+    and a missing ``v`` gives ``''``.  Entities are decoded.  A payload that is not
+    well-formed XML (truncated, empty) gives a null map and the row is kept.
+
+    The payload is parsed once into its own column; the optimizer keeps that projection
+    separate rather than repeating the XML parse for every reference to it.
+    """
+    columns = events.columns
+    parsed = events.withColumn("_doc", _payload_doc(F.col("payload"), child))
+    return parsed.select(*columns, _attributes_from_doc(F.col("payload"), F.col("_doc"), child).alias("attrs"))
