@@ -87,6 +87,7 @@ def run_pane_counts(spark: SparkSession, source_dir: str, checkpoint: str, outpu
     """
     messages = (spark.readStream.schema("tweet_id bigint, ts timestamp, text string")
                 .option("pathGlobFilter", file_glob)
+                .option("recursiveFileLookup", "true")
                 .parquet(source_dir))
     tags = extract_hashtags(messages).withWatermark("ts", lateness)
     query = (pane_counts(tags, slide_seconds).writeStream

@@ -25,6 +25,7 @@ def run_status_counts(spark: SparkSession, source_dir: str, checkpoint: str, out
     """
     lines = (spark.readStream.schema(f"{line_col} string")
              .option("pathGlobFilter", file_glob)
+             .option("recursiveFileLookup", "true")
              .parquet(source_dir))
     query = (status_counts(lines, line_col).writeStream
              .outputMode("complete")
