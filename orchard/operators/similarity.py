@@ -55,6 +55,11 @@ def item_cosine_similarity(ratings: DataFrame, dedupe: bool = True) -> DataFrame
                     "num_pairs"))
 
 
+def save_similarities(sims: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write a similarity table ordered by item pair (range-partitioned, sorted files)."""
+    sims.orderBy("item1", "item2").write.mode("overwrite").format(fmt).save(path)
+
+
 def item_matches(ratings: DataFrame, item_id: int, dedupe: bool = True) -> DataFrame:
     """Cosine score and co-rater count of ``item_id`` with every co-rated item.
 

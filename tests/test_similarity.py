@@ -59,3 +59,11 @@ def test_single_item_lookup_equals_table_rows(spark):
     best = [tuple(r) for r in similarity.similar_items(df, titles, 1, score_above=0.5, pairs_above=1).collect()]
     assert [(i, t, n) for i, t, _, n in best] == [(2, "Two", 2), (3, None, 2)]
     assert similarity.similar_items(df, titles, 1).count() == 0
+
+
+def test_saved_table_is_ordered_by_pair(spark, scratch):
+    df = spark.createDataFrame(RATINGS, "user_id bigint, item_id bigint, rating int, ts bigint")
+    path = f"{scratch}/sims"
+    similarity.save_similarities(similarity.item_cosine_similarity(df), path)
+    pairs = [(r.item1, r.item2) for r in spark.read.parquet(path).collect()]
+    assert pairs == sorted(pairs) and len(pairs) == len(_brute(RATINGS))

@@ -87,3 +87,17 @@ def test_degree_rankings(spark):
     assert top == [(4, "FOUR", 5), (1, "ONE", 3)]   # 1 and 3 tie on 3: smaller id first
     best = [tuple(r) for r in graph.most_connected_vertex(e, names).collect()]
     assert best == [(4, "FOUR", 2)]   # ties on 2 connections with 1 and 3: largest id wins
+
+
+def test_lookup_names_never_multiplies_rows(spark):
+    df = spark.createDataFrame([(1,), (2,)], "vid bigint")
+    names = spark.createDataFrame([(1, "B"), (1, "A")], "id bigint, name string")
+    assert sorted(tuple(r) for r in graph.lookup_names(df, names, "vid").collect()) == [(1, "A"), (2, None)]
+    assert [tuple(r) for r in graph.lookup_names(df, names, "vid", "inner").collect()] == [(1, "A")]
+
+
+def test_expand_frontier_skips_visited(spark):
+    e = _edges(spark, PAIRS)
+    frontier = spark.createDataFrame([(2,), (3,)], "id bigint")
+    visited = spark.createDataFrame([(1,), (2,), (3,)], "id bigint")
+    assert [tuple(r) for r in graph.expand_frontier(frontier, e, visited, 2).collect()] == [(4, 2)]
