@@ -2,9 +2,9 @@
 
 Sliding windows are counted from one-slide "panes": the stream keeps one count per
 (pane, hashtag) in checkpointed state, bounded by a watermark, instead of expanding every
-message into all the windows that cover it.  Each pane then contributes its count to the
-``window / slide`` windows containing it, with a map-side partial sum before the shuffle
-on (window, hashtag), so a very frequent tag is still spread over many tasks.
+message into all the windows that cover it.  Window counts then come from a running sum
+of pane arrivals and departures per hashtag and time block, so a very frequent tag is
+spread over many bounded tasks and no pane is copied into every window it belongs to.
 """
 
 from __future__ import annotations
@@ -42,22 +42,49 @@ def pane_counts(tags: DataFrame, slide_seconds: int, ts_col: str = "ts") -> Data
             .select(F.col("pane.start").alias("pane_start"), "hashtag", "n"))
 
 
-def windows_from_panes(panes: DataFrame, window_seconds: int, slide_seconds: int) -> DataFrame:
+def windows_from_panes(panes: DataFrame, window_seconds: int, slide_seconds: int,
+                       block_seconds: int = 3600) -> DataFrame:
     """Sliding-window counts ``(window_start, window_end, hashtag, n)`` from pane counts.
 
     Windows are ``[s, s + window)`` for every epoch-aligned multiple ``s`` of the slide.
     Only windows with at least one occurrence appear.
+
+    A pane starting at ``p`` adds its count to the windows starting in
+    ``[p - window + slide, p + slide)``.  Instead of copying the pane into each of those
+    windows, it adds ``+n`` at the first start and ``-n`` after the last, and a running
+    sum over the starts gives every window's count.  The sums run per hashtag and time
+    block of ``block_seconds`` (raised to at least one window), each pane's interval being
+    clipped to the at most two blocks it touches; a block holds at most two events per
+    slide, so even the busiest hashtag is spread over bounded tasks.  Consecutive starts
+    with the same count form one segment, and only segments with a positive count are
+    expanded into rows, so the work follows the size of the result.
     """
     if window_seconds % slide_seconds:
         raise ValueError("the window length must be a multiple of the slide")
-    span = window_seconds - slide_seconds
-    start = F.unix_seconds(F.col("pane_start"))
-    starts = F.sequence(start - F.lit(span), start, F.lit(slide_seconds).cast("bigint"))
-    return (panes.select(F.explode(starts).alias("s"), "hashtag", "n")
-            .groupBy("s", "hashtag").agg(F.sum("n").alias("n"))
-            .select(F.timestamp_seconds("s").alias("window_start"),
-                    F.timestamp_seconds(F.col("s") + F.lit(window_seconds)).alias("window_end"),
-                    "hashtag", F.col("n").cast("bigint").alias("n")))
+    block = -(-max(block_seconds, window_seconds) // slide_seconds) * slide_seconds
+    pane = F.unix_seconds(F.col("pane_start"))
+    lo = pane - F.lit(window_seconds - slide_seconds)
+    hi = pane + F.lit(slide_seconds)
+    spans = panes.select("hashtag", "n", lo.alias("_lo"), hi.alias("_hi"),
+                         F.explode(F.sequence(F.floor(lo / block), F.floor((hi - 1) / block))).alias("_blk"))
+    first = F.greatest(F.col("_lo"), F.col("_blk") * block)
+    after = F.least(F.col("_hi"), (F.col("_blk") + 1) * block)
+    events = spans.select("hashtag", "_blk", F.explode(F.array(
+        F.struct(first.alias("s"), F.col("n").alias("d")),
+        F.struct(after.alias("s"), (-F.col("n")).alias("d")))).alias("_e"))
+    deltas = (events.repartition("hashtag", "_blk")
+              .groupBy("hashtag", "_blk", F.col("_e.s").alias("s")).agg(F.sum(F.col("_e.d")).alias("d")))
+    order = Window.partitionBy("hashtag", "_blk").orderBy("s")
+    segments = deltas.select(
+        "hashtag", "s",
+        F.sum("d").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_c"),
+        F.lead("s").over(order).alias("_next"))
+    starts = F.sequence(F.col("s"), F.col("_next") - F.lit(slide_seconds), F.lit(slide_seconds).cast("bigint"))
+    return (segments.filter(F.col("_c") > 0)
+            .select(F.explode(starts).alias("_s"), "hashtag", "_c")
+            .select(F.timestamp_seconds("_s").alias("window_start"),
+                    F.timestamp_seconds(F.col("_s") + F.lit(window_seconds)).alias("window_end"),
+                    "hashtag", F.col("_c").cast("bigint").alias("n")))
 
 
 def trending(window_counts: DataFrame, k: int = 10, closed_before=None) -> DataFrame:

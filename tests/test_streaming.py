@@ -109,3 +109,21 @@ def test_trending_ranks_within_each_window(spark):
     want = {(s, i + 1, tag, -neg) for s, lst in by_window.items() for i, (neg, tag) in enumerate(sorted(lst)[:2])}
     got = {(int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.rank, r.hashtag, r.n) for r in top}
     assert got == want
+
+
+def test_window_sweep_across_small_blocks(spark):
+    # Panes two seconds apart, windows of 6 s and blocks of 8 s, so many pane intervals
+    # are clipped at a block boundary; one tag repeats in neighbouring panes.
+    base = dt.datetime(2023, 3, 1, 0, 0, 0)
+    panes = [(base + dt.timedelta(seconds=s), tag, n)
+             for s, tag, n in [(0, "#a", 1), (2, "#a", 3), (6, "#a", 2), (8, "#a", 1), (14, "#b", 5),
+                               (16, "#a", 4), (22, "#b", 1), (30, "#a", 7), (32, "#a", 1)]]
+    df = spark.createDataFrame(panes, hashtags.PANE_SCHEMA)
+    got = {(int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()), r.hashtag): r.n
+           for r in hashtags.windows_from_panes(df, 6, 2, block_seconds=8).collect()}
+    want = collections.Counter()
+    for p, tag, n in panes:
+        sec = int(p.replace(tzinfo=dt.timezone.utc).timestamp())
+        for start in range(sec - 4, sec + 1, 2):
+            want[(start, tag)] += n
+    assert got == dict(want)
