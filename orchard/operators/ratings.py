@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Offsets packing a bigint ts (null lowest) and an int rating into one exact decimal key.
+_TS_OFFSET = Decimal(2 ** 63 + 1)
+_RATING_OFFSET = Decimal(2 ** 31)
+_RATING_SPAN = Decimal(2 ** 32)
+
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """One rating per ``(user_id, item_id)``: the latest ``ts`` wins, a null ``ts`` is the
     oldest, and among equal ``ts`` the highest rating wins.
 
-    A single hash aggregate with a map-side partial step: ``max`` over ``struct(ts, rating)``
-    orders by ``ts`` first (nulls lowest), then by ``rating``.
+    A hash aggregate with a map-side partial step.  ``max(ts)`` is the winning ``ts``
+    (null only when every ``ts`` is null); the winning rating comes from ``max`` over one
+    exact ``decimal(38,0)`` key ordering rows by ``ts`` (null lowest), then rating.  Both
+    buffers are fixed-width, unlike a struct, so no sort-based aggregation is needed.
     """
-    latest = F.max(F.struct(F.col("ts"), F.col("rating"))).alias("latest")
-    return (ratings.groupBy("user_id", "item_id").agg(latest)
+    dec = "decimal(38,0)"
+    ts_rank = F.coalesce(F.col("ts").cast(dec) + F.lit(_TS_OFFSET), F.lit(Decimal(0))).cast(dec)
+    key = (ts_rank * F.lit(_RATING_SPAN) + (F.col("rating").cast(dec) + F.lit(_RATING_OFFSET))).cast(dec)
+    return (ratings.groupBy("user_id", "item_id")
+            .agg(F.max(key).alias("_key"), F.max("ts").alias("ts"))
             .select("user_id", "item_id",
-                    F.col("latest.rating").alias("rating"), F.col("latest.ts").alias("ts")))
+                    (F.pmod(F.col("_key"), F.lit(_RATING_SPAN)) - F.lit(_RATING_OFFSET)).cast("int").alias("rating"),
+                    "ts"))
 
 
 def rating_histogram(ratings: DataFrame) -> DataFrame:

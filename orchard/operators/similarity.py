@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orchard.operators.ratings import latest_ratings
+from orchard.operators.ratings import item_counts, latest_ratings
 
 
 def co_rated_pairs(ratings: DataFrame) -> DataFrame:
@@ -92,3 +92,45 @@ def similar_items(ratings: DataFrame, titles: DataFrame, item_id: int, score_abo
     return (best.join(names, "other_id", "left")
             .select(F.col("other_id").alias("item_id"), "title", "score", "num_pairs")
             .orderBy(F.desc("score"), F.desc("num_pairs"), "item_id"))
+
+
+def item_matches_among(ratings: DataFrame, query_items: DataFrame, dedupe: bool = True) -> DataFrame:
+    """``(query_id, other_id, score, num_pairs)`` for each item of ``query_items(item_id)``.
+
+    Like ``item_matches`` for items that are only known as a table, such as the result
+    of a ranking.  ``query_items`` must be size-bounded (for example by a ``limit``); it
+    is broadcast to pick the query items' raters, and only those users' other ratings are
+    joined, so the pair table is never built.
+    """
+    one = latest_ratings(ratings) if dedupe else ratings
+    one = one.select("user_id", "item_id", F.col("rating").cast("bigint").alias("rating"))
+    queries = F.broadcast(query_items.select(F.col("item_id").alias("query_id")).distinct())
+    raters = (one.join(queries, one["item_id"] == queries["query_id"])
+              .select("user_id", "query_id", F.col("rating").alias("x")))
+    others = one.select("user_id", F.col("item_id").alias("other_id"), F.col("rating").alias("y"))
+    return (raters.join(others, "user_id")
+            .filter(F.col("other_id") != F.col("query_id"))
+            .groupBy("query_id", "other_id").agg(*_pair_sums(F.col("x"), F.col("y")))
+            .select("query_id", "other_id",
+                    _cosine(F.col("sxy").cast("double"), F.col("sxx").cast("double"),
+                            F.col("syy").cast("double")).alias("score"),
+                    "num_pairs"))
+
+
+def similar_items_to_most_rated(ratings: DataFrame, titles: DataFrame, score_above: float = 0.97,
+                                pairs_above: int = 50, k: int = 10, dedupe: bool = True) -> DataFrame:
+    """``similar_items`` for the item with the most rating rows (ties: smaller id).
+
+    The item is found by a distributed count and a top-1, and stays a one-row table that
+    the match search broadcasts; nothing passes through the driver.  Returns
+    ``(query_id, item_id, title, score, num_pairs)``, best first.
+    """
+    top = item_counts(ratings).orderBy(F.desc("n"), "item_id").limit(1).select("item_id")
+    order = [F.desc("score"), F.desc("num_pairs"), "other_id"]
+    best = (item_matches_among(ratings, top, dedupe)
+            .filter((F.col("score") > F.lit(score_above)) & (F.col("num_pairs") > F.lit(pairs_above)))
+            .orderBy(*order).limit(k))
+    names = titles.select(F.col("item_id").alias("other_id"), "title")
+    return (best.join(names, "other_id", "left")
+            .select("query_id", F.col("other_id").alias("item_id"), "title", "score", "num_pairs")
+            .orderBy(F.desc("score"), F.desc("num_pairs"), "item_id"))

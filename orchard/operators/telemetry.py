@@ -49,32 +49,47 @@ def duration_extremes(events: DataFrame) -> DataFrame:
             .agg(F.min(secs).alias("min_secs"), F.max(secs).alias("max_secs")))
 
 
-def _repeat_sorted_list(pairs: DataFrame, key: str, value: str, out: str) -> DataFrame:
-    """Per ``key``, the sorted list of ``value`` with each value repeated as often as seen.
+def _repeat_sorted_list(counted: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """Per ``key``, the sorted list of ``value`` with each value repeated ``n`` times.
 
-    Lines are first counted per ``(key, value)`` (a partial aggregate), so the list is
-    collected from distinct values with counts rather than from raw lines.
+    Takes counts per ``(key, value)``, so the list is collected from distinct values with
+    counts rather than from raw lines.
     """
-    counted = pairs.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
     collected = counted.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), F.col("_n").alias("n")))).alias("_vs"))
+        F.sort_array(F.collect_list(F.struct(F.col(value).alias("v"), F.col("n").alias("n")))).alias("_vs"))
     return collected.select(
         key, F.flatten(F.transform("_vs", lambda e: F.array_repeat(e["v"], e["n"].cast("int")))).alias(out))
 
 
+def button_device_counts(events: DataFrame) -> DataFrame:
+    """``(button_name, device_id, n)``: lines of event ``107`` per button and device.
+
+    The long form of ``devices_by_button``: one row per distinct pair, so no key's values
+    have to fit in one row, however many devices press a button.
+    """
+    pressed = _with_attrs(events, "107").select(_attr("ButtonName").alias("button_name"), "device_id")
+    return pressed.groupBy("button_name", "device_id").agg(F.count(F.lit(1)).alias("n"))
+
+
 def devices_by_button(events: DataFrame) -> DataFrame:
     """Per ``ButtonName`` of event ``107``: every pressing device id, one per line, sorted."""
-    pressed = _with_attrs(events, "107").select(_attr("ButtonName").alias("button_name"), "device_id")
-    return _repeat_sorted_list(pressed, "button_name", "device_id", "device_ids")
+    return _repeat_sorted_list(button_device_counts(events), "button_name", "device_id", "device_ids")
 
 
-def durations_by_program(events: DataFrame) -> DataFrame:
-    """Per ``ProgramId`` of events ``115``/``118`` with a ``<d>`` payload: all durations, sorted."""
+def program_duration_counts(events: DataFrame) -> DataFrame:
+    """``(program_id, duration, n)``: lines of events ``115``/``118`` with a ``<d>`` payload
+    per programme and duration (absent or bad duration is 0); the long form of
+    ``durations_by_program``."""
     programs = (_with_attrs(events, "115", "118")
                 .filter(F.col("payload").contains("<d>"))
                 .select(_attr("ProgramId").alias("program_id"),
                         int_or_zero(_attr("DurationSecs")).alias("duration")))
-    return _repeat_sorted_list(programs, "program_id", "duration", "durations")
+    return programs.groupBy("program_id", "duration").agg(F.count(F.lit(1)).alias("n"))
+
+
+def durations_by_program(events: DataFrame) -> DataFrame:
+    """Per ``ProgramId`` of events ``115``/``118`` with a ``<d>`` payload: all durations, sorted."""
+    return _repeat_sorted_list(program_duration_counts(events), "program_id", "duration", "durations")
 
 
 def once_frequency_by_device(events: DataFrame) -> DataFrame:

@@ -28,6 +28,11 @@ def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_items_for(spark, data_dir, QUERY_ITEM)
 
 
+def similar_items_most_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best matches of the most-rated item, with the default thresholds."""
+    return ops.similar_items_to_most_rated(_ratings(spark, data_dir), table(spark, data_dir, "titles"))
+
+
 def similar_items_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster variant: more than a thousand co-raters, fifty best matches."""
     return similar_items_for(spark, data_dir, QUERY_ITEM, score_above=0.97, pairs_above=1000, k=50)
@@ -69,3 +74,15 @@ ORDER BY m.score DESC, m.num_pairs DESC, m.item_id LIMIT {k}
 SIMILAR_ITEMS_SQL = _similar_sql(QUERY_ITEM, 0.97, 50, 10)
 
 SIMILAR_ITEMS_CLUSTER_SQL = _similar_sql(QUERY_ITEM, 0.97, 1000, 50)
+
+SIMILAR_ITEMS_MOST_RATED_SQL = _PAIRS + """
+, top AS (SELECT item_id FROM ratings GROUP BY item_id ORDER BY count(*) DESC, item_id LIMIT 1),
+matches AS (
+  SELECT top.item_id AS query_id, CASE WHEN item1 = top.item_id THEN item2 ELSE item1 END AS item_id,
+         score, num_pairs
+  FROM sims, top
+  WHERE (item1 = top.item_id OR item2 = top.item_id) AND score > 0.97 AND num_pairs > 50)
+SELECT m.query_id, m.item_id, t.title, m.score, m.num_pairs
+FROM matches m LEFT JOIN titles t ON t.item_id = m.item_id
+ORDER BY m.score DESC, m.num_pairs DESC, m.item_id LIMIT 10
+"""

@@ -53,6 +53,14 @@ def devices_by_button(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.devices_by_button(_with_attrs(spark, data_dir))
 
 
+def button_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.button_device_counts(_with_attrs(spark, data_dir))
+
+
+def program_duration_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.program_duration_counts(_with_attrs(spark, data_dir))
+
+
 def durations_by_program(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.durations_by_program(_with_attrs(spark, data_dir))
 
@@ -153,6 +161,16 @@ SELECT {_attr('ButtonName')} AS button_name, list_sort(list(device_id)) AS devic
 FROM wf WHERE event_id = '107' AND ok GROUP BY 1
 """
 
+BUTTON_DEVICE_COUNTS_SQL = _EVENTS + f"""
+SELECT {_attr('ButtonName')} AS button_name, device_id, count(*) AS n
+FROM wf WHERE event_id = '107' AND ok GROUP BY 1, 2
+"""
+
+PROGRAM_DURATION_COUNTS_SQL = _EVENTS + f"""
+SELECT {_attr('ProgramId')} AS program_id, {_int0(_attr('DurationSecs'))} AS duration, count(*) AS n
+FROM wf WHERE event_id IN ('115', '118') AND ok AND contains(payload, '<d>') GROUP BY 1, 2
+"""
+
 DURATIONS_BY_PROGRAM_SQL = _EVENTS + f"""
 SELECT {_attr('ProgramId')} AS program_id, list_sort(list({_int0(_attr('DurationSecs'))})) AS durations
 FROM wf WHERE event_id IN ('115', '118') AND ok AND contains(payload, '<d>') GROUP BY 1

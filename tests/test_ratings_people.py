@@ -17,6 +17,19 @@ def test_latest_rating_wins_null_ts_is_oldest(spark):
     assert got == {(1, 10): (4, 100), (1, 11): (3, None), (2, 10): (1, 50)}
 
 
+def test_latest_rating_at_type_extremes(spark):
+    big, small = 2 ** 63 - 1, -(2 ** 63)
+    df = spark.createDataFrame([
+        (1, 1, -(2 ** 31), big), (1, 1, 2 ** 31 - 1, small),   # extreme ts beats extreme rating
+        (1, 2, 7, -5), (1, 2, 1, -4), (1, 2, 9, None),          # negative ts, null below all
+        (1, 3, -3, None), (1, 3, -1, None),                     # negative ratings, no ts
+    ], RATING_SCHEMA)
+    latest = ratings.latest_ratings(df)
+    got = {(r.user_id, r.item_id): (r.rating, r.ts) for r in latest.collect()}
+    assert got == {(1, 1): (-(2 ** 31), big), (1, 2): (1, -4), (1, 3): (-1, None)}
+    assert "SortAggregate" not in latest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_counts_keep_repeats_and_order(spark):
     df = spark.createDataFrame([(1, 7, 3, 1), (1, 7, 3, 1), (2, 7, 4, 2), (3, 8, 9, 3), (4, 9, 1, None)],
                                RATING_SCHEMA)
