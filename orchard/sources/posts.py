@@ -35,13 +35,17 @@ def parse_posts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     elements; prolog and wrapper lines drop, and a cut-off line that is not well-formed
     yields no row.  Absent attributes are null, entities are decoded and dates are read
     as written, without a time zone, to the millisecond.
+
+    Each line is parsed once, inside a one-row generator: filters on the parsed fields
+    (the well-formedness test here, ``post_type_id = 1`` in a caller) cannot be pushed
+    below a generator, so the optimizer does not inline the XML parse into each of them.
     """
     text = blank_trimmed(F.col(line_col))
     schema = ", ".join(f"_{attr} string" for _, attr, _ in POST_ATTRIBUTES) + f", {_CORRUPT} string"
+    doc = F.from_xml("text", schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
     rows = (lines.select(text.alias("text"))
             .filter(F.col("text").startswith("<row"))
-            .select(F.from_xml("text", schema,
-                               {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}).alias("doc"))
+            .select(F.inline(F.array(F.struct(doc.alias("doc")))))
             .filter(F.col("doc").isNotNull() & F.col(f"doc.{_CORRUPT}").isNull()))
     return rows.select(*[F.col(f"doc._{attr}").try_cast(kind).alias(name)
                          for name, attr, kind in POST_ATTRIBUTES])

@@ -47,9 +47,12 @@ def extract_event_attributes(events: DataFrame, child: str = "nv") -> DataFrame:
     and a missing ``v`` gives ``''``.  Entities are decoded.  A payload that is not
     well-formed XML (truncated, empty) gives a null map and the row is kept.
 
-    The payload is parsed once into its own column; the optimizer keeps that projection
-    separate rather than repeating the XML parse for every reference to it.
+    The payload is parsed once per row, inside a one-row generator.  A filter on
+    ``attrs`` (``attrs['Frequency'] = 'Once'``) cannot be pushed below a generator, so
+    the optimizer does not inline the XML parse into every reference of such a filter;
+    filters on the plain fields (``event_id``) still reach the scan.
     """
     columns = events.columns
-    parsed = events.withColumn("_doc", _payload_doc(F.col("payload"), child))
+    doc = _payload_doc(F.col("payload"), child)
+    parsed = events.select(*columns, F.inline(F.array(F.struct(doc.alias("_doc")))))
     return parsed.select(*columns, _attributes_from_doc(F.col("payload"), F.col("_doc"), child).alias("attrs"))

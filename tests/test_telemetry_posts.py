@@ -129,3 +129,13 @@ def test_access_log(spark):
     assert rows[1].ts == dt.datetime(2023, 3, 1, 6, 0) and rows[1].protocol is None and rows[1].content_size is None
     assert rows[2].ts == dt.datetime(2023, 2, 28, 22, 30) and rows[2].status == 500
     assert all(v is None for v in rows[3]) and all(v is None for v in rows[4])
+
+
+def _xml_parses(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("from_xml(")
+
+
+def test_filters_on_parsed_fields_parse_each_line_once(spark):
+    assert _xml_parses(kpi.once_frequency_by_device(_events(spark))) == 1
+    assert _xml_parses(kpi.top_offers_by_price(_events(spark))) == 1
+    assert _xml_parses(post_ops.questions(_posts(spark))) == 1
