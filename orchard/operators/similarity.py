@@ -23,11 +23,15 @@ from orchard.operators.ratings import item_counts, latest_ratings
 def co_rated_pairs(ratings: DataFrame) -> DataFrame:
     """``(user_id, item1, item2, rating1, rating2)`` for every user and item pair ``item1 < item2``.
 
-    Expects one rating per user and item (see ``latest_ratings``).
+    Expects one rating per user and item (see ``latest_ratings``).  The join is a
+    sort-merge join on ``user_id`` whatever the input size: each task then emits the pairs
+    of a set of whole users, so the per-pair partial sums in the same task combine them
+    before the shuffle.  Broadcasting one side instead would let every task see every
+    user and ship almost every pair from every task.
     """
     a = ratings.select("user_id", F.col("item_id").alias("item1"), F.col("rating").alias("rating1"))
     b = ratings.select("user_id", F.col("item_id").alias("item2"), F.col("rating").alias("rating2"))
-    return a.join(b, "user_id").filter(F.col("item1") < F.col("item2"))
+    return a.hint("merge").join(b, "user_id").filter(F.col("item1") < F.col("item2"))
 
 
 def _cosine(sxy: F.Column, sxx: F.Column, syy: F.Column) -> F.Column:
