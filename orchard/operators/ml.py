@@ -61,6 +61,11 @@ def als_training_rmse(model: ALSModel, ratings: DataFrame) -> DataFrame:
     return scored.agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).alias("rmse"))
 
 
+def holdout_split(ratings: DataFrame, holdout: int = 10) -> DataFrame:
+    """The latest rating per user and item, with ``is_test`` on each user's first ``holdout``."""
+    return per_user_holdout(latest_ratings(ratings), start=1, stop=holdout)
+
+
 def als_holdout_rmse(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01,
                      seed: int = 0, blocks: int = 8, holdout: int = 10) -> DataFrame:
     """Train on each user's non-held-out ratings, score the first ``holdout`` of each user.
@@ -68,7 +73,17 @@ def als_holdout_rmse(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg:
     Test rows whose user or item never occurs in training are not scored.  Returns one
     row ``(n_scored, rmse)``.
     """
-    split = per_user_holdout(latest_ratings(ratings), start=1, stop=holdout)
+    return als_split_rmse(holdout_split(ratings, holdout), rank, max_iter, reg, seed, blocks)
+
+
+def als_split_rmse(split: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01,
+                   seed: int = 0, blocks: int = 8) -> DataFrame:
+    """``(n_scored, rmse)`` of ALS trained on the rows of ``split`` without ``is_test`` and
+    scored on those with it.
+
+    Training and scoring each read ``split``; pass a written table so the split is
+    computed once.
+    """
     train = split.filter(~F.col("is_test"))
     test = split.filter(F.col("is_test"))
     model = train_als(train, rank, max_iter, reg, seed, blocks)

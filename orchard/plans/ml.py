@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orchard.operators import ml as ops
 from orchard.operators.splits import train_test_split
-from orchard.plans._io import table
+from orchard.plans._io import table, written
 from orchard.plans.ratings import _ratings
 
 SEED = 0
@@ -21,7 +21,9 @@ def als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.als_holdout_rmse(_ratings(spark, data_dir), rank=10, max_iter=5, reg=0.01, seed=SEED)
+    """Write the per-user hold-out split once, then train on it and score its test rows."""
+    split = written(ops.holdout_split(_ratings(spark, data_dir), holdout=10), "als-holdout-split")
+    return ops.als_split_rmse(split, rank=10, max_iter=5, reg=0.01, seed=SEED)
 
 
 def linear_regression_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
