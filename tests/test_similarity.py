@@ -67,3 +67,50 @@ def test_saved_table_is_ordered_by_pair(spark, scratch):
     similarity.save_similarities(similarity.item_cosine_similarity(df), path)
     pairs = [(r.item1, r.item2) for r in spark.read.parquet(path).collect()]
     assert pairs == sorted(pairs) and len(pairs) == len(_brute(RATINGS))
+
+
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+def test_hot_user_is_split_and_scores_stay_exact(spark):
+    # User 0 holds a third of the rows (300 of 900); thresholds are lowered so this small input counts as skewed.
+    rows = [(0, i, 1 + i % 5, i) for i in range(300)]
+    rows += [(u, (u * 7 + j) % 300, 1 + (u + j) % 5, j) for u in range(1, 101) for j in range(6)]
+    saved = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
+    try:
+        for k, v in SKEW_SETTINGS.items():
+            spark.conf.set(k, v)
+        sims = similarity.item_cosine_similarity(
+            spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating int, ts bigint"))
+        got = {(r.item1, r.item2): (round(r.score, 12), r.num_pairs) for r in sims.collect()}
+        plan = sims._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan
+    by_user = {}
+    for user, item, rating, _ in rows:
+        by_user.setdefault(user, {})[item] = rating
+    sums = {}
+    for items in by_user.values():
+        for a in items:
+            for b in items:
+                if a < b:
+                    s = sums.setdefault((a, b), [0, 0, 0, 0])
+                    x, y = items[a], items[b]
+                    s[0] += x * y
+                    s[1] += x * x
+                    s[2] += y * y
+                    s[3] += 1
+    want = {k: (round(sxy / (math.sqrt(sxx) * math.sqrt(syy)), 12), n) for k, (sxy, sxx, syy, n) in sums.items()}
+    assert got == want
