@@ -21,21 +21,28 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``ts`` is the instant with the line's UTC offset applied.  A missing protocol or a
     ``-`` size is null.  A line that does not match keeps its row with null in every
     column.  Works on batch and streaming DataFrames alike.
+
+    The pattern runs once per line: one replacement rewrites a matching line into its
+    seven groups joined by single spaces (no group but the time stamp can hold a space,
+    and it holds exactly one), and any other line into empty groups.  A match is thus a
+    non-empty host, and the fields come from one split.
     """
-    line = F.col(line_col)
-    ok = line.rlike(ACCESS_LOG_PATTERN)
-
-    def group(i: int) -> F.Column:
-        return F.regexp_extract(line, ACCESS_LOG_PATTERN, i)
-
-    protocol = group(5)
-    size = group(7)
-    return lines.select(
-        F.when(ok, group(1)).alias("host"),
-        F.when(ok, F.try_to_timestamp(group(2), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))).alias("ts"),
-        F.when(ok, group(3)).alias("method"),
-        F.when(ok, group(4)).alias("endpoint"),
+    whole_line = f"(?s)^(?:{ACCESS_LOG_PATTERN.removeprefix('^')})?.*$"
+    groups = F.regexp_replace(F.col(line_col), whole_line, "$1 $2 $3 $4 $5 $6 $7")
+    parts = F.col("_parts")
+
+    def part(i: int) -> F.Column:
+        return F.get(parts, i)
+
+    ok = part(0) != ""
+    stamp = F.concat_ws(" ", part(1), part(2))
+    protocol, size = part(5), part(7)
+    return lines.select(F.split(groups, " ", -1).alias("_parts")).select(
+        F.when(ok, part(0)).alias("host"),
+        F.when(ok, F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))).alias("ts"),
+        F.when(ok, part(3)).alias("method"),
+        F.when(ok, part(4)).alias("endpoint"),
         F.when(ok & (protocol != ""), protocol).alias("protocol"),
-        F.when(ok, group(6).try_cast("int")).alias("status"),
+        F.when(ok, part(6).try_cast("int")).alias("status"),
         F.when(ok & (size != "-"), size.try_cast("bigint")).alias("content_size"),
     )

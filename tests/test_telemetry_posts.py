@@ -131,6 +131,33 @@ def test_access_log(spark):
     assert all(v is None for v in rows[3]) and all(v is None for v in rows[4])
 
 
+def test_access_log_fields_match_the_pattern_groups(spark):
+    import re
+
+    from orchard.sources.access_log import ACCESS_LOG_PATTERN
+    # Made-up log lines, including broken and unusual ones.
+    samples = [
+        'a\x01b - - [02/Jan/2024:10:11:12 +0000] "GET /x HTTP/2" 201 0',
+        'h - - [02/Jan/2024:10:11:12 -0930] "PUT /y" 304 -',
+        'h - - [02/Jan/2024:10:11:12 +0000] "GET /z HTTP/1.1" 200 12 "-" "a b c"',
+        'h - - [02/Jan/2024:10:11:12 +0000] "GET /z HTTP/1.1" 200 12\n',
+        'h - - [02/Jan/2024:10:11:12 +0000] "GET /z HTTP/1.1" 200 12x',
+        'h - - [02/Jan/2024:10:11:12 +0000] "GET" 200 1',
+        '', ' ', None,
+    ]
+    got = parse_access_log(spark.createDataFrame([(x,) for x in samples], "line string")).collect()
+    compiled = re.compile(ACCESS_LOG_PATTERN)
+    for line, row in zip(samples, got):
+        m = compiled.search(line) if line is not None else None
+        if m is None:
+            assert all(v is None for v in row), line
+            continue
+        host, stamp, method, endpoint, protocol, status, size = m.groups()
+        when = dt.datetime.strptime(stamp, "%d/%b/%Y:%H:%M:%S %z").astimezone(dt.timezone.utc).replace(tzinfo=None)
+        assert tuple(row) == (host, when, method, endpoint, protocol or None, int(status),
+                              None if size == "-" else int(size)), line
+
+
 def _xml_parses(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("from_xml(")
 
