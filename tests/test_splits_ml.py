@@ -133,3 +133,27 @@ def test_als_holdout_scores_only_known_pairs(spark):
              .join(train.select("item_id").distinct(), "item_id").count())
     assert row.n_scored == known and math.isfinite(row.rmse) and row.rmse >= 0
     assert tuple(ml.als_holdout_rmse(ratings.unionByName(extra), seed=7).first()) == tuple(row)
+
+
+def test_registered_recommendations_obey_their_laws_on_the_tables(spark, data_root):
+    import os
+
+    from orchard.operators.ratings import latest_ratings
+    from orchard.plans import ml as jobs
+
+    path = os.path.join(data_root, "sf0.01")
+    rows = jobs.als_recommendations(spark, path).collect()
+    table = spark.read.parquet(os.path.join(path, "ratings.parquet"))
+    items = {r.item_id for r in table.select("item_id").distinct().collect()}
+    users = {r.user_id for r in table.select("user_id").distinct().collect()}
+    by_user = collections.defaultdict(list)
+    for r in rows:
+        by_user[r.user_id].append(r)
+    assert set(by_user) == set(jobs.REQUESTED_USERS) & users
+    for recs in by_user.values():
+        assert [r.rank for r in recs] == list(range(1, min(10, len(items)) + 1))
+        assert len({r.item_id for r in recs}) == len(recs) and {r.item_id for r in recs} <= items
+        assert [r.score for r in recs] == sorted((r.score for r in recs), reverse=True)
+    assert jobs.als_recommendations(spark, path).collect() == rows
+    model = ml.train_als(latest_ratings(table), seed=jobs.SEED)
+    assert ml.als_training_rmse(model, latest_ratings(table)).first().rmse <= 1.0
