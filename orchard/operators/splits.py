@@ -60,7 +60,7 @@ def k_fold_split(ratings: DataFrame, k: int = 5) -> DataFrame:
 
 
 def per_user_holdout(ratings: DataFrame, start: int = 1, stop: int = 10, max_test: int = 0,
-                     salt_buckets: int = 64) -> DataFrame:
+                     salt_buckets: int | None = None) -> DataFrame:
     """Mark each user's rows numbered ``start``..``stop`` (order: ``ts`` nulls last,
     ``item_id``, ``rating``) as test rows; all others train.
 
@@ -70,7 +70,14 @@ def per_user_holdout(ratings: DataFrame, start: int = 1, stop: int = 10, max_tes
     the first ``stop`` positions survive (at most ``stop`` per bucket), and a second,
     bounded window per user fixes their exact positions.  With ``max_test > 0`` only the
     first ``max_test`` test rows in the order ``user_id``, position stay test.
+
+    ``salt_buckets`` defaults to the session's shuffle partition count (at least 64), so
+    a user holding a large share of all rows is spread over about as many tasks as the
+    cluster is configured for; the result does not depend on it.
     """
+    if salt_buckets is None:
+        configured = ratings.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+        salt_buckets = max(64, int(configured))
     counted = (ratings.groupBy("user_id", "item_id", "rating", "ts").agg(F.count(F.lit(1)).alias("_c"))
                .withColumn("_salt", F.pmod(F.xxhash64("item_id", "rating", "ts"), F.lit(salt_buckets))))
     upto = Window.partitionBy("user_id", "_salt").orderBy(*_rating_order()).rowsBetween(Window.unboundedPreceding, -1)

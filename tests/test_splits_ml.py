@@ -42,6 +42,15 @@ def test_per_user_holdout_matches_brute_force(spark):
     assert got == want
 
 
+def test_per_user_holdout_does_not_depend_on_salt_count(spark):
+    rows = _ratings() + [(9, i % 40, 1 + i % 5, i // 3) for i in range(120)]   # one heavy user
+    df = spark.createDataFrame(rows, SCHEMA)
+    results = [collections.Counter(tuple(r) for r in splits.per_user_holdout(df, salt_buckets=n).collect())
+               for n in (1, 3, 64, None)]
+    assert all(r == results[0] for r in results)
+    assert sum(n for r, n in results[0].items() if r[0] == 9 and r[-1]) == 10
+
+
 def test_per_user_holdout_cap(spark):
     rows = _ratings()
     df = splits.per_user_holdout(spark.createDataFrame(rows, SCHEMA), max_test=15)
