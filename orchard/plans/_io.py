@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from orchard.session import ensure_checkpoint_dir, scratch_path
 from orchard.sources.tables import read_table, spread, write_table
@@ -28,3 +31,32 @@ def written(df: DataFrame, label: str, order: list | None = None) -> DataFrame:
     path = scratch_path(spark, label)
     write_table(df.orderBy(*order) if order else df, path)
     return spark.read.parquet(path)
+
+
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` as Parquet at ``path`` and return its row count.
+
+    The count is an observed metric of the write itself, so no second job reads the
+    table back.
+    """
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(seen.get["rows"])
+
+
+def kpi_report(spark: SparkSession, source: DataFrame, kpis: dict[str, Callable[[DataFrame], DataFrame]],
+               label: str) -> DataFrame:
+    """Write ``source`` once, compute every KPI from that table and write each result.
+
+    Returns ``(kpi, rows, path)``, one row per KPI, in the order of ``kpis``.
+    """
+    ensure_checkpoint_dir(spark)
+    root = scratch_path(spark, label)
+    source_path = f"{root}/_source"
+    source.write.mode("overwrite").parquet(source_path)
+    table = spark.read.parquet(source_path)
+    report = []
+    for name, kpi in kpis.items():
+        path = f"{root}/{name}"
+        report.append((name, write_counted(kpi(table), path), path))
+    return spark.createDataFrame(report, "kpi string, rows bigint, path string")

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orchard.operators import posts as ops
-from orchard.plans._io import parse_input, written
-from orchard.session import ensure_checkpoint_dir, scratch_path
+from orchard.plans._io import kpi_report, parse_input, written
 from orchard.sources.posts import POST_ATTRIBUTES
 from orchard.sources.posts import parse_posts as parse_lines
 
@@ -55,19 +54,11 @@ def top_questions_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def posts_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the dump once, then compute and write every KPI.
 
-    Returns ``(kpi, rows, path)``, one row per KPI.
+    The parsed posts are written once as a columnar table; each KPI reads only the
+    columns it needs from it and is written to its own folder.  Returns
+    ``(kpi, rows, path)``, one row per KPI.
     """
-    ensure_checkpoint_dir(spark)
-    root = scratch_path(spark, "post-kpis")
-    posts_path = f"{root}/posts"
-    _posts(spark, data_dir).write.mode("overwrite").parquet(posts_path)
-    posts = spark.read.parquet(posts_path)
-    report = []
-    for name, kpi in ops.POST_KPIS.items():
-        path = f"{root}/{name}"
-        kpi(posts).write.mode("overwrite").parquet(path)
-        report.append((name, spark.read.parquet(path).count(), path))
-    return spark.createDataFrame(report, "kpi string, rows bigint, path string")
+    return kpi_report(spark, _posts(spark, data_dir), ops.POST_KPIS, "post-kpis")
 
 
 def _decoded(expr: str) -> str:

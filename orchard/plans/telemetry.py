@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orchard.operators import telemetry as ops
-from orchard.plans._io import parse_input, table, written
-from orchard.session import ensure_checkpoint_dir, scratch_path
+from orchard.plans._io import kpi_report, parse_input, table, written
 from orchard.sources.telemetry import extract_event_attributes as with_attributes
 from orchard.sources.telemetry import parse_device_events as parse_lines
 from orchard.sources.text import field_count_profile as profile_fields
@@ -88,17 +87,7 @@ def device_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     each KPI reads only the columns it needs from it and is written to its own folder.
     Returns ``(kpi, rows, path)``, one row per KPI.
     """
-    ensure_checkpoint_dir(spark)
-    root = scratch_path(spark, "device-kpis")
-    events_path = f"{root}/events"
-    _with_attrs(spark, data_dir).write.mode("overwrite").parquet(events_path)
-    events = spark.read.parquet(events_path)
-    report = []
-    for name, kpi in ops.DEVICE_KPIS.items():
-        path = f"{root}/{name}"
-        kpi(events).write.mode("overwrite").parquet(path)
-        report.append((name, spark.read.parquet(path).count(), path))
-    return spark.createDataFrame(report, "kpi string, rows bigint, path string")
+    return kpi_report(spark, _with_attrs(spark, data_dir), ops.DEVICE_KPIS, "device-kpis")
 
 
 # Fields of each line, and whether its payload is well-formed name/value XML.
