@@ -101,3 +101,13 @@ def test_expand_frontier_skips_visited(spark):
     frontier = spark.createDataFrame([(2,), (3,)], "id bigint")
     visited = spark.createDataFrame([(1,), (2,), (3,)], "id bigint")
     assert [tuple(r) for r in graph.expand_frontier(frontier, e, visited, 2).collect()] == [(4, 2)]
+
+
+def test_frontier_step_is_the_same_broadcast_or_not(spark):
+    e = graph._search_edges(_edges(spark, PAIRS))
+    frontier = spark.createDataFrame([(1, 0), (2, 1)], "id bigint, distance int")
+    visited = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], "id bigint, distance int")
+    steps = [sorted(tuple(r) for r in graph.expand_frontier(frontier, e, visited, 2, rows).collect())
+             for rows in (2, graph.FRONTIER_BROADCAST_ROWS + 1, None)]
+    assert steps[0] == steps[1] == steps[2]
+    assert steps[0] == [(4, 2)]
