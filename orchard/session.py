@@ -1,13 +1,13 @@
 """Session construction and shared scratch locations.
 
 Jobs that must cut lineage or write intermediate tables put them under the folder the
-cluster names in ``spark.checkpoint.dir`` (a shared file system on a real cluster).  The
-library never invents a machine-local folder: callers that run without that setting (unit
-tests, a laptop) set it themselves before calling a job.
+cluster names in ``spark.checkpoint.dir`` (a shared file system on a real cluster).  Only a
+session with a ``local`` master may go without that setting; it gets a new temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,11 +41,14 @@ def build_session(app_name: str = "orchard", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` or from the context's checkpoint directory.
+    Read from ``spark.checkpoint.dir`` or from the context's checkpoint directory.  With a
+    local master and neither set, a new temporary folder is made and kept for the session.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
+    if not root and context.master.split("[")[0] == "local":
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir (or call "
@@ -67,3 +70,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def staging_path(spark: SparkSession, label: str) -> str:
+    """A new folder name for intermediate data, removed when the session's JVM ends."""
+    path = scratch_path(spark, label)
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return path

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orchard.session import staging_path
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
@@ -15,6 +17,18 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as an intermediate table in the shared folder and return it read back.
+
+    Cuts lineage in a way that survives lost executors: later steps read files, not the
+    memory or disks of the machines that made them.
+    """
+    spark = df.sparkSession
+    path = staging_path(spark, label)
+    write_table(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
 
