@@ -4,12 +4,14 @@
    buckets is stored in 16 bits: its count of leading zeros and ten mantissa bits.
 2. Texts with equal sets form one class; only the class's smallest id goes on.
 3. Four registers make a band.  Texts that agree on a whole band become candidates, first
-   only with the smallest id of their band bucket, so a large group gives one pair a member.
+   only with one centre of their band bucket, so a large group gives one pair a member.  The
+   centre is the text that meets most others over all bands: in a group of edited copies that
+   is the original, which every copy resembles more than the copies resemble each other.
 4. A sketch estimate, corrected for registers that agree by chance, drops hopeless pairs;
    the rest are confirmed on the full sets and joined into groups.
-5. Buckets that still hold several groups get every pair across those groups that has a
-   member outside the bucket's largest group.  So no link between two groups is lost, while
-   pairs inside a group that is already known are never made.
+5. Texts in buckets that still hold several groups are compared across those groups, if they
+   share a shingle that is rare enough for a link to need it.  So no link between two groups
+   is lost, while pairs inside a known group, or of texts too far apart, are never made.
 
 A pair at the 0.8 threshold misses all 32 bands with a probability below one in ten million.
 """
@@ -20,7 +22,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
@@ -54,9 +56,8 @@ def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
         counts = np.bincount(words.doc, minlength=len(run))
         for short in range(1, n):
             values, first = ngrams(words, short)
-            for value, doc in zip(values, words.doc[first]):
-                if counts[doc] == short:
-                    own[doc] = np.array([value], np.uint64)
+            for at in np.flatnonzero(counts[words.doc[first]] == short):
+                own[words.doc[first[at]]] = values[at:at + 1]
         sets += own
     return sets
 
@@ -146,6 +147,31 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, n: int,
             .filter(_confirmer(n, percent)("text_a", "text_b")).select("a", "b"))
 
 
+def _sharing_rare_shingles(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of ids in different components that can reach the threshold.
+
+    Sets of ``k`` and ``l`` shingles are this similar only if they share ``need`` of them, a
+    fixed share of ``k + l``.  With shingles in one order, rarest first, the first that they
+    share must then have ``need - 1`` others after it in both.  An edited copy's rarest
+    shingles are its own edits, so copies too far apart never meet.
+    """
+    @F.arrow_udf(ArrayType(LongType()))
+    def shingles(column: pa.Array) -> pa.Array:
+        return pa.array([s.view(np.int64) for s in shingle_sets(column, n)], pa.list_(pa.int64()))
+
+    sets = texts.dropDuplicates(["id"]).withColumn("s", shingles.asNondeterministic()("text"))
+    rows = staged(sets.select("id", "component", F.size("s").alias("k"), F.explode("s").alias("shingle")), "shingles")
+    common = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.coalesce("n", F.lit(1)), "shingle"))
+    ranked = rows.join(common, "shingle", "left").withColumn("left", F.col("k") - rank + 1)
+    rare = staged(ranked.filter(f"n > 1 and 100 * left >= {percent} * k").select("id", "component", "k", "left", "shingle"), "rare")
+    other = rare.select(F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("k").alias("l"),
+                        F.col("left").alias("left_b"), F.col("shingle").alias("same"))
+    enough = f"least(left, left_b) * {100 + percent} >= {percent} * (k + l)"
+    return (rare.join(other, F.expr(f"shingle = same and id < b and component <> of_b and {enough}"))
+            .select(F.col("id").alias("a"), "b").distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = 5,
                           percent: int = 80) -> DataFrame:
     """(id, n_shingles, component_id) per row of ``docs``.
@@ -164,21 +190,20 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     leaders = sketches.join(members.filter("id = class_id and n_shingles > 0").select("id").distinct(), "id", "left_semi")
 
     buckets = leaders.select("id", F.posexplode("bands")).select("id", F.xxhash64("pos", "col").alias("bucket"))
-    crowded = buckets.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last")).filter("centre < last")
-    shared = staged(buckets.join(crowded.select("bucket", "centre"), "bucket").distinct(), "buckets")
-    stars = shared.filter("id > centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = staged(buckets.join(crowded, "bucket"), "buckets")
+    company = shared.groupBy("id").agg(F.sum("n").alias("company"))
+    centres = shared.join(company, "id").groupBy("bucket").agg(F.max_by("id", "company").alias("centre"))
+    stars = staged(shared.join(centres, "bucket").filter("id <> centre")
+                   .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct(), "pairs")
     links = staged(_confirmed(stars, leaders, texts, shingle_words, percent), "links")
     groups = connected_components(links)
 
     grouped = shared.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    sizes = grouped.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = (sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top"), F.count(F.lit(1)).alias("groups"))
-               .filter("groups > 1").select("bucket", F.col("top.component").alias("largest")))
-    mixed = grouped.join(largest, "bucket")
-    outside = mixed.filter("component <> largest").select("bucket", F.col("id").alias("x"), F.col("component").alias("of_x"))
-    across = (mixed.join(outside, "bucket").filter("component <> of_x and (component = largest or id < x)")
-              .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct()
-              .join(stars, ["a", "b"], "left_anti"))
+    mixed = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low < high").select("bucket"))
+    open_ids = staged(grouped.join(mixed, "bucket").select("id", "component").distinct(), "open")
+    across = _sharing_rare_shingles(texts.join(open_ids, "id"), shingle_words, percent).join(stars, ["a", "b"], "left_anti")
     more = staged(_confirmed(across, leaders, texts, shingle_words, percent), "links")
 
     if not more.isEmpty():
