@@ -2,12 +2,17 @@
 
     python -m orchard run JOB --data DIR --out PATH [--format parquet|csv|json]
     python -m orchard similar-items --data DIR --item-id N [--pairs-above 50] [--k 10] --out PATH
+    python -m orchard recommend --data DIR --user-id N [N ...] --out PATH
+    python -m orchard status-counts --source DIR --state DIR --updates DIR --out PATH [--interval "1 minute"]
+    python -m orchard trending --source DIR --state DIR --updates DIR --out PATH [--lateness "15 minutes"]
     python -m orchard list
 
 ``JOB`` is ``<module>.<function>`` under ``orchard.plans`` (for example
 ``telemetry.device_kpi_report``).  No master is set here, so ``spark-submit`` (or the
 cluster's defaults) decides where the job runs; the checkpoint folder comes from
-``spark.checkpoint.dir``.
+``spark.checkpoint.dir``.  The two stream jobs keep their place in ``--state`` and their
+results per batch in ``--updates``, so the same command later carries on with new files;
+with ``--interval`` they run until stopped.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ import inspect
 import pkgutil
 
 import orchard.plans
+from orchard.plans import ml, similarity, streams
 from orchard.session import build_session
 
 
@@ -55,6 +61,18 @@ def main(argv: list[str] | None = None) -> None:
     sim.add_argument("--k", type=int, default=10)
     sim.add_argument("--out", required=True)
     sim.add_argument("--format", default="parquet")
+    rec = sub.add_parser("recommend")
+    rec.add_argument("--data", required=True)
+    rec.add_argument("--user-id", type=int, nargs="+", required=True)
+    for stream in (sub.add_parser("status-counts"), sub.add_parser("trending")):
+        for folder in ("--source", "--state", "--updates"):
+            stream.add_argument(folder, required=True)
+        stream.add_argument("--interval")
+    sub.choices["status-counts"].add_argument("--source-format", default="text", choices=["text", "parquet"])
+    sub.choices["trending"].add_argument("--lateness", default="15 minutes")
+    for command in ("recommend", "status-counts", "trending"):
+        sub.choices[command].add_argument("--out", required=True)
+        sub.choices[command].add_argument("--format", default="parquet")
     args = parser.parse_args(argv)
 
     jobs = _jobs()
@@ -64,12 +82,17 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = build_session("orchard")
     if args.command == "run":
-        _write(jobs[args.job](spark, args.data), args.out, args.format)
+        df = jobs[args.job](spark, args.data)
+    elif args.command == "recommend":
+        df = ml.als_recommendations_for(spark, args.data, args.user_id)
+    elif args.command == "status-counts":
+        df = streams.follow_status_counts(spark, args.source, args.state, args.updates, args.source_format, args.interval)
+    elif args.command == "trending":
+        df = streams.follow_trending(spark, args.source, args.state, args.updates, args.lateness, args.interval)
     else:
-        from orchard.plans.similarity import similar_items_for
-        df = similar_items_for(spark, args.data, args.item_id, score_above=args.score_above,
-                               pairs_above=args.pairs_above, k=args.k)
-        _write(df, args.out, args.format)
+        df = similarity.similar_items_for(spark, args.data, args.item_id, score_above=args.score_above,
+                                          pairs_above=args.pairs_above, k=args.k)
+    _write(df, args.out, args.format)
 
 
 if __name__ == "__main__":

@@ -34,7 +34,7 @@ def ratio_rounded(num: Column, den: Column, scale: int = 2) -> Column:
     factor = 10 ** scale
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
-    scaled = F.floor((F.abs(n) * (2 * factor) + d) / (d * 2))
+    scaled = F.call_function("div", F.abs(n) * (2 * factor) + d, F.nullif(d * 2, F.lit(0)))
     value = F.signum(n) * scaled / F.lit(factor)
     return F.when(d > 0, value.cast("double"))
 
@@ -45,8 +45,9 @@ def int_or_zero(col: Column) -> Column:
 
 
 def decimal_or_zero(col: Column) -> Column:
-    """Text to a double; absent, empty or unparsable text counts as 0."""
-    return F.coalesce(col.try_cast("double"), F.lit(0.0))
+    """Text to a double; text that is absent or not a plain decimal number counts as 0."""
+    number = F.when(col.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), col)
+    return F.coalesce(number.try_cast("double"), F.lit(0.0))
 
 
 def tenths_celsius_to_fahrenheit(tenths: Column) -> Column:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from orchard.operators.ratings import latest_ratings
 from orchard.operators.splits import per_user_holdout
 
+#: User and item blocks of a model unless the caller asks for others.
+ALS_BLOCKS = 10
+
 
 def _als(rank: int, max_iter: int, reg: float, seed: int, blocks: int) -> ALS:
     return ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
@@ -28,22 +31,19 @@ def _als_input(ratings: DataFrame) -> DataFrame:
 
 
 def train_als(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01,
-              seed: int = 0, blocks: int | None = None) -> ALSModel:
+              seed: int = 0, blocks: int = ALS_BLOCKS) -> ALSModel:
     """Fit explicit-feedback ALS on ``(user_id, item_id, rating)`` rows.
 
-    ``blocks`` (user and item blocks alike) defaults to the context's default
-    parallelism, so each iteration runs on as many tasks as the cluster has cores.  The
-    initial factors depend on the blocking: the same data, seed and block count give the
-    same model.
+    The initial factors depend on ``blocks`` (user and item blocks alike) and on nothing of
+    the cluster: the same data, seed and block count give the same model.  On more cores
+    than ``ALS_BLOCKS`` a higher count lets each iteration use them.
     """
-    if blocks is None:
-        blocks = max(1, ratings.sparkSession.sparkContext.defaultParallelism)
     return _als(rank, max_iter, reg, seed, blocks).fit(_als_input(ratings))
 
 
 def als_recommendations(ratings: DataFrame, users: DataFrame, titles: DataFrame, k: int = 10,
                         rank: int = 10, max_iter: int = 5, reg: float = 0.01, seed: int = 0,
-                        blocks: int | None = None) -> DataFrame:
+                        blocks: int = ALS_BLOCKS) -> DataFrame:
     """Top-``k`` predicted items for each requested user, with titles.
 
     The latest rating per user and item trains the model; only the users in ``users``
@@ -75,7 +75,7 @@ def holdout_split(ratings: DataFrame, holdout: int = 10) -> DataFrame:
 
 
 def als_holdout_rmse(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01,
-                     seed: int = 0, blocks: int | None = None, holdout: int = 10) -> DataFrame:
+                     seed: int = 0, blocks: int = ALS_BLOCKS, holdout: int = 10) -> DataFrame:
     """Train on each user's non-held-out ratings, score the first ``holdout`` of each user.
 
     Test rows whose user or item never occurs in training are not scored.  Returns one
@@ -85,7 +85,7 @@ def als_holdout_rmse(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg:
 
 
 def als_split_rmse(split: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01,
-                   seed: int = 0, blocks: int | None = None) -> DataFrame:
+                   seed: int = 0, blocks: int = ALS_BLOCKS) -> DataFrame:
     """``(n_scored, rmse)`` of ALS trained on the rows of ``split`` without ``is_test`` and
     scored on those with it.
 

@@ -64,14 +64,28 @@ def save_similarities(sims: DataFrame, path: str, fmt: str = "parquet") -> None:
     sims.orderBy("item1", "item2").write.mode("overwrite").format(fmt).save(path)
 
 
+def _of_users(ratings: DataFrame, users: DataFrame, dedupe: bool) -> DataFrame:
+    """The ratings of ``users`` only, so that no other rating is shuffled to find the latest."""
+    theirs = ratings.join(users, "user_id", "left_semi")
+    one = latest_ratings(theirs) if dedupe else theirs
+    return one.select("user_id", "item_id", F.col("rating").cast("bigint").alias("rating"))
+
+
+def saved_matches(similarities: DataFrame, item_id: int) -> DataFrame:
+    """``item_matches`` of one item from a saved similarity table."""
+    has = (F.col("item1") == F.lit(item_id)) | (F.col("item2") == F.lit(item_id))
+    other = F.when(F.col("item1") == F.lit(item_id), F.col("item2")).otherwise(F.col("item1"))
+    return similarities.filter(has).select(other.alias("other_id"), "score", "num_pairs")
+
+
 def item_matches(ratings: DataFrame, item_id: int, dedupe: bool = True) -> DataFrame:
     """Cosine score and co-rater count of ``item_id`` with every co-rated item.
 
     Returns ``(other_id, score, num_pairs)``; the same values as the rows of the full
     table holding ``item_id`` on either side, without building that table.
     """
-    one = latest_ratings(ratings) if dedupe else ratings
-    one = one.select("user_id", "item_id", F.col("rating").cast("bigint").alias("rating"))
+    raters = ratings.filter(F.col("item_id") == F.lit(item_id)).select("user_id").distinct()
+    one = _of_users(ratings, raters, dedupe)
     raters = one.filter(F.col("item_id") == F.lit(item_id)).select("user_id", F.col("rating").alias("x"))
     others = one.filter(F.col("item_id") != F.lit(item_id)).select(
         "user_id", F.col("item_id").alias("other_id"), F.col("rating").alias("y"))
@@ -89,7 +103,13 @@ def similar_items(ratings: DataFrame, titles: DataFrame, item_id: int, score_abo
 
     Best first by score, then co-rater count, then item id.  Zero rows is a valid answer.
     """
-    best = (item_matches(ratings, item_id, dedupe)
+    return best_matches(item_matches(ratings, item_id, dedupe), titles, score_above, pairs_above, k)
+
+
+def best_matches(matches: DataFrame, titles: DataFrame, score_above: float = 0.97, pairs_above: int = 50,
+                 k: int = 10) -> DataFrame:
+    """The ``k`` best of ``item_matches`` or ``saved_matches`` above both thresholds, with titles."""
+    best = (matches
             .filter((F.col("score") > F.lit(score_above)) & (F.col("num_pairs") > F.lit(pairs_above)))
             .orderBy(F.desc("score"), F.desc("num_pairs"), "other_id").limit(k))
     names = titles.select(F.col("item_id").alias("other_id"), "title")
@@ -106,9 +126,9 @@ def item_matches_among(ratings: DataFrame, query_items: DataFrame, dedupe: bool
     is broadcast to pick the query items' raters, and only those users' other ratings are
     joined, so the pair table is never built.
     """
-    one = latest_ratings(ratings) if dedupe else ratings
-    one = one.select("user_id", "item_id", F.col("rating").cast("bigint").alias("rating"))
     queries = F.broadcast(query_items.select(F.col("item_id").alias("query_id")).distinct())
+    raters = ratings.join(queries, ratings["item_id"] == queries["query_id"], "left_semi").select("user_id").distinct()
+    one = _of_users(ratings, raters, dedupe)
     raters = (one.join(queries, one["item_id"] == queries["query_id"])
               .select("user_id", "query_id", F.col("rating").alias("x")))
     others = one.select("user_id", F.col("item_id").alias("other_id"), F.col("rating").alias("y"))

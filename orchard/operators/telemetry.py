@@ -130,8 +130,8 @@ DEVICE_KPIS = {
     "power_state_event_count": power_state_event_count,
     "bad_block_event_count": bad_block_event_count,
     "duration_extremes": duration_extremes,
-    "devices_by_button": devices_by_button,
-    "durations_by_program": durations_by_program,
+    "button_device_counts": button_device_counts,
+    "program_duration_counts": program_duration_counts,
     "once_frequency_by_device": once_frequency_by_device,
     "top_devices_by_duration": top_devices_by_duration,
     "top_channels_by_duration": top_channels_by_duration,

@@ -8,29 +8,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.session import ensure_checkpoint_dir, scratch_path
-from orchard.sources.tables import read_table, spread, write_table
+from orchard.sources.tables import read_table, staged
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def parse_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw lines or texts to be parsed, spread over all cores when it is small."""
-    return spread(read_table(spark, data_dir, name))
-
-
 def written(df: DataFrame, label: str, order: list | None = None) -> DataFrame:
     """Write ``df`` as a table under the shared checkpoint folder and return it read back.
 
     With ``order`` the table is written range-partitioned and sorted on those columns,
-    so its files are in that order.
+    so its files are in that order.  The table lasts as long as the session.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    path = scratch_path(spark, label)
-    write_table(df.orderBy(*order) if order else df, path)
-    return spark.read.parquet(path)
+    return staged(df.orderBy(*order) if order else df, label)
 
 
 def write_counted(df: DataFrame, path: str) -> int:
@@ -52,9 +43,7 @@ def kpi_report(spark: SparkSession, source: DataFrame, kpis: dict[str, Callable[
     """
     ensure_checkpoint_dir(spark)
     root = scratch_path(spark, label)
-    source_path = f"{root}/_source"
-    source.write.mode("overwrite").parquet(source_path)
-    table = spark.read.parquet(source_path)
+    table = staged(source, f"{label}-source")
     report = []
     for name, kpi in kpis.items():
         path = f"{root}/{name}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,12 @@ REQUESTED_USERS = (1, 2, 3)
 
 
 def als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    users = spark.createDataFrame([(u,) for u in REQUESTED_USERS], "user_id bigint")
+    return als_recommendations_for(spark, data_dir, REQUESTED_USERS)
+
+
+def als_recommendations_for(spark: SparkSession, data_dir: str, user_ids: Iterable[int]) -> DataFrame:
+    """Top ten items for the given users."""
+    users = spark.createDataFrame([(u,) for u in user_ids], "user_id bigint")
     return ops.als_recommendations(_ratings(spark, data_dir), users, table(spark, data_dir, "titles"),
                                    k=10, rank=10, max_iter=5, reg=0.01, seed=SEED)
 

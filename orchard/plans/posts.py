@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orchard.operators import posts as ops
-from orchard.plans._io import kpi_report, parse_input, written
+from orchard.plans._io import kpi_report, table, written
 from orchard.sources.posts import POST_ATTRIBUTES
 from orchard.sources.posts import parse_posts as parse_lines
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_lines(parse_input(spark, data_dir, "post_lines"))
+    return parse_lines(table(spark, data_dir, "post_lines"))
 
 
 def parse_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,17 @@
 """Log and message jobs: access-log parsing, status counts and hashtag windows.
 
-The streaming jobs read the table's Parquet files as a stream; their checkpoints and
-outputs go under the session's shared checkpoint folder.
+The streaming jobs read the table's Parquet files as a stream.  Run over a finished table they
+keep state and output in a temporary place under the session's shared checkpoint folder;
+``follow_status_counts`` and ``follow_trending`` take lasting folders and resume from them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orchard.plans._io import parse_input, table
-from orchard.session import ensure_checkpoint_dir, scratch_path
+from orchard.plans._io import table
+from orchard.session import staging_path
 from orchard.sources.access_log import ACCESS_LOG_PATTERN
 from orchard.sources.access_log import parse_access_log as parse_lines
 from orchard.streaming import hashtags as tags_ops
@@ -20,14 +22,18 @@ SLIDE_SECONDS = 1
 
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_lines(parse_input(spark, data_dir, "access_lines"))
+    return parse_lines(table(spark, data_dir, "access_lines"))
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    root = scratch_path(spark, "status-counts")
-    return run_status_counts(spark, data_dir, f"{root}/checkpoint", f"{root}/out",
-                             file_glob="access_lines.parquet")
+    root = staging_path(spark, "status-counts")
+    return run_status_counts(spark, f"{data_dir}/access_lines.parquet", f"{root}/checkpoint", f"{root}/out")
+
+
+def follow_status_counts(spark: SparkSession, source: str, state: str, out: str, fmt: str = "text",
+                         interval: str | None = None) -> DataFrame:
+    """Status counts of a folder of logs, resumed from ``state``; see ``run_status_counts``."""
+    return run_status_counts(spark, source, state, out, fmt, interval=interval)
 
 
 def extract_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,20 +44,31 @@ def hashtag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags_ops.hashtag_totals(table(spark, data_dir, "tweets").select("text"))
 
 
-def _streamed_panes(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    root = scratch_path(spark, "hashtag-panes")
-    return tags_ops.run_pane_counts(spark, data_dir, f"{root}/checkpoint", f"{root}/out",
-                                    file_glob="tweets.parquet", slide_seconds=SLIDE_SECONDS)
+def _streamed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = staging_path(spark, "hashtag-panes")
+    run = tags_ops.run_pane_counts(spark, f"{data_dir}/tweets.parquet", f"{root}/checkpoint", f"{root}/out", SLIDE_SECONDS)
+    return tags_ops.windows_from_panes(run.panes, WINDOW_SECONDS, SLIDE_SECONDS)
 
 
 def windowed_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tags_ops.windows_from_panes(_streamed_panes(spark, data_dir), WINDOW_SECONDS, SLIDE_SECONDS)
+    return _streamed_windows(spark, data_dir)
 
 
 def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = tags_ops.windows_from_panes(_streamed_panes(spark, data_dir), WINDOW_SECONDS, SLIDE_SECONDS)
-    return tags_ops.trending(counts, k=10)
+    """Top tags of every window of a finished table: at its end all windows are closed."""
+    return tags_ops.trending(_streamed_windows(spark, data_dir), k=10)
+
+
+def follow_trending(spark: SparkSession, source: str, state: str, out: str, lateness: str = "15 minutes",
+                    interval: str | None = None, k: int = 10) -> DataFrame:
+    """Top tags of the closed windows of a folder that still receives messages.
+
+    A window is closed once no row that is less than ``lateness`` late can fall into it.
+    """
+    run = tags_ops.run_pane_counts(spark, source, state, out, SLIDE_SECONDS, lateness, interval)
+    windows = tags_ops.windows_from_panes(run.panes, WINDOW_SECONDS, SLIDE_SECONDS)
+    closed = F.to_timestamp(F.lit(run.closed_before or "1970-01-01T00:00:00.000Z"))
+    return tags_ops.trending(windows, k, closed_before=closed)
 
 
 def _log_sql_pattern() -> str:

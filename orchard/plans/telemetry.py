@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orchard.operators import telemetry as ops
-from orchard.plans._io import kpi_report, parse_input, table, written
+from orchard.plans._io import kpi_report, table, written
 from orchard.sources.telemetry import extract_event_attributes as with_attributes
 from orchard.sources.telemetry import parse_device_events as parse_lines
 from orchard.sources.text import field_count_profile as profile_fields
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_lines(parse_input(spark, data_dir, "box_lines"))
+    return parse_lines(table(spark, data_dir, "box_lines"))
 
 
 def _with_attrs(spark: SparkSession, data_dir: str) -> DataFrame:

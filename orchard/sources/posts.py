@@ -27,13 +27,16 @@ POST_ATTRIBUTES = (
 
 _CORRUPT = "_corrupt_record"
 
+#: A ``<row>`` element with nothing after it; Spark's parser stops at the element's end.
+_ONE_ROW = r"""(?s)^<row(?:\s++[^\s=<>"']++\s*+=\s*+(?:"[^"<]*+"|'[^'<]*+'))*+\s*+(?:/>|>[^<]*+</row\s*+>)\s*+$"""
+
 
 def parse_posts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Post rows of a dump, typed.
 
     Lines whose text, stripped of spaces and tabs, starts with ``<row`` are parsed as XML
-    elements; prolog and wrapper lines drop, and a cut-off line that is not well-formed
-    yields no row.  Absent attributes are null, entities are decoded and dates are read
+    elements; prolog and wrapper lines drop, and a line that is cut off, not well-formed or
+    has more after the element yields no row.  Absent attributes are null, entities are decoded and dates are read
     as written, without a time zone, to the millisecond.
 
     Each line is parsed once, inside a one-row generator: filters on the parsed fields
@@ -42,9 +45,10 @@ def parse_posts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     text = blank_trimmed(F.col(line_col))
     schema = ", ".join(f"_{attr} string" for _, attr, _ in POST_ATTRIBUTES) + f", {_CORRUPT} string"
-    doc = F.from_xml("text", schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    doc = F.from_xml("text", schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE",
+                                   "ignoreSurroundingSpaces": "false"})
     rows = (lines.select(text.alias("text"))
-            .filter(F.col("text").startswith("<row"))
+            .filter(F.col("text").rlike(_ONE_ROW))
             .select(F.inline(F.array(F.struct(doc.alias("doc")))))
             .filter(F.col("doc").isNotNull() & F.col(f"doc.{_CORRUPT}").isNull()))
     return rows.select(*[F.col(f"doc._{attr}").try_cast(kind).alias(name)

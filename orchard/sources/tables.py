@@ -27,16 +27,3 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = staging_path(spark, label)
     write_table(df, path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
-
-    Small inputs stored as one or two row groups would otherwise run CPU-heavy parsing
-    on one or two cores.  Large inputs already split into many partitions pass through
-    untouched, so no shuffle is added where the data is big.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

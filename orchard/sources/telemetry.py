@@ -9,6 +9,9 @@ EVENT_FIELDS = ("server_id", "request_type", "event_id", "ts", "payload", "devic
 
 _CORRUPT = "_corrupt_record"
 
+#: One element and nothing after it; Spark's parser stops at the end of the root element.
+_ONE_ELEMENT = r"(?s)^\s*(?:<\?[^>]*>\s*)?<([^\s/>]+)(?:[^<]*+(?<=/>)|(?>.*?</\1\s*>))\s*$"
+
 
 def parse_device_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Split each line at every ``^`` into the seven event fields, as text.
@@ -23,7 +26,8 @@ def parse_device_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def _payload_doc(payload: F.Column, child: str) -> F.Column:
     schema = f"{child} array<struct<_n:string,_v:string>>, {_CORRUPT} string"
-    return F.from_xml(payload, schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_xml(payload, schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE",
+                                          "ignoreSurroundingSpaces": "false"})
 
 
 def _attributes_from_doc(payload: F.Column, doc: F.Column, child: str) -> F.Column:
@@ -35,7 +39,7 @@ def _attributes_from_doc(payload: F.Column, doc: F.Column, child: str) -> F.Colu
                                lambda later: later["_n"] == e["_n"]))
     entries = F.transform(last_wins, lambda e: F.struct(e["_n"].alias("key"),
                                                         F.coalesce(e["_v"], F.lit("")).alias("value")))
-    return (F.when(payload.isNull() | doc.isNull() | doc[_CORRUPT].isNotNull(), F.lit(None))
+    return (F.when(payload.isNull() | ~payload.rlike(_ONE_ELEMENT) | doc.isNull() | doc[_CORRUPT].isNotNull(), F.lit(None))
             .otherwise(F.map_from_entries(entries)))
 
 
@@ -44,7 +48,7 @@ def extract_event_attributes(events: DataFrame, child: str = "nv") -> DataFrame:
     elements.
 
     The later of two children with the same name wins, a child without ``n`` is skipped
-    and a missing ``v`` gives ``''``.  Entities are decoded.  A payload that is not
+    and a missing ``v`` gives ``''``.  Entities are decoded and spaces kept.  A payload that is not
     well-formed XML (truncated, empty) gives a null map and the row is kept.
 
     The payload is parsed once per row, inside a one-row generator.  A filter on

@@ -13,13 +13,17 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 RATING_SCHEMA = "user_id bigint, item_id bigint, rating int, ts bigint"
 PEOPLE_SCHEMA = "person_id bigint, name string, age int, friends int"
 
+#: Stands for an unquoted empty field while reading, so that quoted ones stay apart from it.
+_ABSENT = "\u0001"
+
 
 def read_delimited(spark: SparkSession, path: str, schema: str | StructType, sep: str = ",",
                    header: bool = False, encoding: str = "UTF-8") -> DataFrame:
     """Headerless (or header) delimited records typed by ``schema``.
 
     Fields beyond the schema are ignored, missing or unparsable fields are null.  Quotes
-    are honoured, so a quoted field may contain the separator.
+    are honoured, so a quoted field may contain the separator and doubled quotes.  An empty
+    field is null, a quoted empty one is an empty text.
     """
     return (spark.read.schema(schema)
             .option("sep", sep)
@@ -27,12 +31,15 @@ def read_delimited(spark: SparkSession, path: str, schema: str | StructType, sep
             .option("mode", "PERMISSIVE")
             .option("encoding", encoding)
             .option("enforceSchema", "true")
+            .option("escape", '"')
+            .option("nullValue", _ABSENT)
             .csv(path))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Header CSV with column types inferred from the values (costs an extra scan)."""
-    return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+    return (spark.read.option("header", "true").option("inferSchema", "true").option("escape", '"')
+            .option("nullValue", _ABSENT).csv(path))
 
 
 def read_people_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:

@@ -9,10 +9,13 @@ spread over many bounded tasks and no pane is copied into every window it belong
 
 from __future__ import annotations
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orchard.streaming.sinks import epoch_writer, read_epochs
+from orchard.streaming.sinks import read_epochs, read_stream, run_stream
 
 PANE_SCHEMA = "pane_start timestamp, hashtag string, n bigint"
 
@@ -102,29 +105,35 @@ def trending(window_counts: DataFrame, k: int = 10, closed_before=None) -> DataF
             .select("window_start", "window_end", F.col("rank").cast("int").alias("rank"), "hashtag", "n"))
 
 
-def run_pane_counts(spark: SparkSession, source_dir: str, checkpoint: str, output: str,
-                    file_glob: str = "*.parquet", slide_seconds: int = 1,
-                    lateness: str = "15 minutes") -> DataFrame:
-    """Stream the message files under ``source_dir`` into final pane counts.
+class PaneRun(NamedTuple):
+    """Pane counts so far, the time before which no row can still count, and the rows
+    that came too late to count."""
+
+    panes: DataFrame
+    closed_before: str | None
+    late_rows: int
+
+
+def run_pane_counts(spark: SparkSession, source: str, checkpoint: str, output: str, slide_seconds: int = 1,
+                    lateness: str = "15 minutes", interval: str | None = None) -> PaneRun:
+    """Stream the message files in ``source`` into pane counts.
 
     Messages are read as a stream (``tweet_id, ts, text``); the pane counts live in
     checkpointed state that a watermark of ``lateness`` bounds, so rows arriving up to
-    that late still count.  Update mode writes changed panes each trigger; a pane's final
-    count is the one from its latest trigger.  A later run resumes from the checkpoint.
+    that late still count.  Later ones do not: they are counted in ``late_rows`` and
+    logged.  Update mode writes changed panes each trigger; a pane's final count is the one
+    from its latest trigger.  A later run resumes from the checkpoint.  With ``interval``
+    the job runs until stopped.
     """
-    messages = (spark.readStream.schema("tweet_id bigint, ts timestamp, text string")
-                .option("pathGlobFilter", file_glob)
-                .option("recursiveFileLookup", "true")
-                .parquet(source_dir))
+    messages = read_stream(spark, source, "tweet_id bigint, ts timestamp, text string")
     tags = extract_hashtags(messages).withWatermark("ts", lateness)
-    query = (pane_counts(tags, slide_seconds).writeStream
-             .outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(epoch_writer(output))
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
-    return final_panes(read_epochs(spark, output, PANE_SCHEMA))
+    query = run_stream(pane_counts(tags, slide_seconds), "update", checkpoint, output, interval)
+    progress = query.recentProgress
+    late = sum(s.numRowsDroppedByWatermark for p in progress for s in p.stateOperators)
+    if late:
+        logging.getLogger(__name__).warning("%d hashtag counts came over %s late and were left out", late, lateness)
+    closed = progress[-1].eventTime.get("watermark") if progress else None
+    return PaneRun(final_panes(read_epochs(spark, output, PANE_SCHEMA)), closed, late)
 
 
 def final_panes(updates: DataFrame) -> DataFrame:

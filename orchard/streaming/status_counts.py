@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.sources.access_log import parse_access_log
-from orchard.streaming.sinks import epoch_writer, latest_epoch, read_epochs
+from orchard.streaming.sinks import latest_epoch, read_epochs, read_stream, run_stream
 
 
 def status_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -15,23 +15,18 @@ def status_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def run_status_counts(spark: SparkSession, source_dir: str, checkpoint: str, output: str,
-                      file_glob: str = "*.parquet", line_col: str = "line") -> DataFrame:
-    """Process every new Parquet file of lines under ``source_dir`` and return the counts.
+def run_status_counts(spark: SparkSession, source: str, checkpoint: str, output: str, fmt: str = "parquet",
+                      line_col: str = "line", interval: str | None = None) -> DataFrame:
+    """Process every new file of lines in ``source`` and return the counts.
+
+    ``fmt`` is ``parquet`` (with the lines in ``line_col``) or ``text`` for plain log files.
+    With ``interval`` the job runs until stopped; otherwise it ends with the present files.
 
     The aggregation state lives in ``checkpoint``, so a later run resumes where the last
     stopped: files already processed are not counted again and new files add to the
     totals.  Each trigger writes the complete table (complete output mode).
     """
-    lines = (spark.readStream.schema(f"{line_col} string")
-             .option("pathGlobFilter", file_glob)
-             .option("recursiveFileLookup", "true")
-             .parquet(source_dir))
-    query = (status_counts(lines, line_col).writeStream
-             .outputMode("complete")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(epoch_writer(output))
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    lines = read_stream(spark, source, "value string" if fmt == "text" else f"{line_col} string", fmt)
+    counts = status_counts(lines, "value" if fmt == "text" else line_col)
+    run_stream(counts, "complete", checkpoint, output, interval)
     return latest_epoch(read_epochs(spark, output, "status int, n bigint"))

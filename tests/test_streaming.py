@@ -6,6 +6,10 @@ import collections
 import datetime as dt
 import os
 
+import pytest
+
+from orchard.__main__ import main
+from orchard.plans import streams
 from orchard.streaming import hashtags
 from orchard.streaming.status_counts import run_status_counts, status_counts
 
@@ -91,7 +95,7 @@ def test_windowed_counts_resume_with_late_rows(spark, scratch):
     _write(spark, MSG_A, SCHEMA, src, "part-a")
     hashtags.run_pane_counts(spark, src, cp, out)
     _write(spark, MSG_B, SCHEMA, src, "part-b")
-    panes = hashtags.run_pane_counts(spark, src, cp, out)
+    panes = hashtags.run_pane_counts(spark, src, cp, out).panes
     windows = hashtags.windows_from_panes(panes, 300, 1)
     got = _as_counter(windows)
     assert got == _brute_windows(MSG_A + MSG_B)
@@ -127,3 +131,42 @@ def test_window_sweep_across_small_blocks(spark):
         for start in range(sec - 4, sec + 1, 2):
             want[(start, tag)] += n
     assert got == dict(want)
+
+
+def test_tables_of_part_files_stream_like_single_files(spark, scratch, data_root):
+    source = f"{data_root}/sf0.001"
+    for name in ("access_lines", "tweets"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (streams.stream_status_counts, streams.windowed_hashtag_counts, streams.trending_hashtags):
+        whole, parts = (collections.Counter(map(tuple, job(spark, folder).collect())) for folder in (source, scratch))
+        assert whole == parts and whole
+
+
+def test_missing_source_is_an_error(spark, scratch):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        streams.stream_status_counts(spark, f"{scratch}/nothing")
+
+
+def test_command_line_follows_text_logs_and_resumes(spark, scratch):
+    # made-up log lines
+    line = '1.2.3.4 - - [01/Mar/2023:10:00:00 +0000] "GET /a HTTP/1.1" {} 12\n'
+    os.makedirs(f"{scratch}/logs")
+    command = ["status-counts", *(x for k in ("source", "state", "updates", "out")
+                                  for x in (f"--{k}", f"{scratch}/{'logs' if k == 'source' else k}"))]
+    for name, status, total in (("a", 200, {200: 2}), ("b", 404, {200: 2, 404: 2})):
+        with open(f"{scratch}/logs/{name}.log", "w") as file:
+            file.write(line.format(status) * 2)
+        main(command)
+        assert dict(spark.read.parquet(f"{scratch}/out").collect()) == total
+
+
+def test_only_closed_windows_are_ranked_and_late_rows_counted(spark, scratch):
+    at = lambda s: dt.datetime(2023, 3, 1, 10) + dt.timedelta(seconds=s)
+    schema = "tweet_id bigint, ts timestamp, text string"
+    folders = (f"{scratch}/messages", f"{scratch}/state", f"{scratch}/out")
+    _write(spark, [(1, at(0), "#a"), (2, at(2000), "#b")], schema, folders[0], "one")
+    top = streams.follow_trending(spark, *folders, lateness="10 minutes").collect()
+    assert {r.hashtag for r in top} == {"#a"} and len(top) == 300
+    _write(spark, [(3, at(1), "#late"), (4, at(2001), "#b")], schema, folders[0], "two")
+    run = hashtags.run_pane_counts(spark, *folders, lateness="10 minutes")
+    assert run.late_rows == 1 and {r.hashtag for r in run.panes.collect()} == {"#a", "#b"}
