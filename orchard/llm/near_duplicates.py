@@ -183,25 +183,26 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     """
     texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = staged(texts.withColumn("s", _sketcher(shingle_words)("text")).select("id", "s.*"), "sketches")
-    classes = (sketches.filter("set_key is not null and id is not null").groupBy("set_key")
-               .agg(F.min("id").alias("first")))
+    # Group tables are written before they are joined back, so that the join can split a large group's rows.
+    classes = staged(sketches.filter("set_key is not null and id is not null").groupBy("set_key")
+                     .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("set_key", "first"), "classes")
     members = staged(sketches.select("id", "n_shingles", "set_key").join(classes, "set_key", "left")
                      .select("id", "n_shingles", F.coalesce("first", "id").alias("class_id")), "copies")
     leaders = sketches.join(members.filter("id = class_id and n_shingles > 0").select("id").distinct(), "id", "left_semi")
 
     buckets = leaders.select("id", F.posexplode("bands")).select("id", F.xxhash64("pos", "col").alias("bucket"))
-    crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    crowded = staged(buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "crowded")
     shared = staged(buckets.join(crowded, "bucket"), "buckets")
     company = shared.groupBy("id").agg(F.sum("n").alias("company"))
-    centres = shared.join(company, "id").groupBy("bucket").agg(F.max_by("id", "company").alias("centre"))
+    centres = staged(shared.join(company, "id").groupBy("bucket").agg(F.max_by("id", "company").alias("centre")), "centres")
     stars = staged(shared.join(centres, "bucket").filter("id <> centre")
                    .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct(), "pairs")
     links = staged(_confirmed(stars, leaders, texts, shingle_words, percent), "links")
     groups = connected_components(links)
 
     grouped = shared.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    mixed = (grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low < high").select("bucket"))
+    mixed = staged(grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                   .filter("low < high").select("bucket"), "mixed")
     open_ids = staged(grouped.join(mixed, "bucket").select("id", "component").distinct(), "open")
     across = _sharing_rare_shingles(texts.join(open_ids, "id"), shingle_words, percent).join(stars, ["a", "b"], "left_anti")
     more = staged(_confirmed(across, leaders, texts, shingle_words, percent), "links")

@@ -117,9 +117,11 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", uri: str
     rows = pages.select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(uri).cast("string"), F.lit("")).alias("uri"),
                         F.coalesce(F.col(payload), F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.unhex(F.sha1("payload")))
-    shared = (rows.filter(F.octet_length("payload") >= smallest_shared).groupBy("digest")
-              .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest", "first"))
-    marked = rows.join(shared, "digest", "left").select("id", "uri", "payload", F.when(F.col("id") > F.col("first"), F.col("first")).alias("first"))
+    # Written before it is joined back, so that the join can split the rows of a payload that repeats a lot.
+    shared = staged(rows.filter(F.octet_length("payload") >= smallest_shared).groupBy("digest")
+                    .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest", "first"), "shared")
+    first = F.when(F.col("id") > F.col("first"), F.col("first")).alias("first")
+    marked = rows.join(shared, "digest", "left").select("id", "uri", "payload", first)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = pafs.FileSystem.from_uri(folder)
