@@ -32,16 +32,17 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
 
     ``tiktoken`` gives the same ids and takes less than half the time.  The vocabulary's
     characters stand for bytes: printable ones for themselves, the rest for code points from
-    256 on, in order.
+    256 on, in order.  Where a text spells out an added token such as ``<|endoftext|>``,
+    ``encode`` with ``allowed_special="all"`` gives that token's id, as ``tokenizers`` does.
     """
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    special = {x["content"] for x in spec.get("added_tokens", [])}
+    special = {x["content"]: x["id"] for x in spec.get("added_tokens", [])}
     ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def assign(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -107,7 +108,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id: str = "doc_id", text: str = "
         end = np.array([end_id], "<u4")
         for batch in batches:
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = tokenizer.encode_to_numpy(value.as_py() or "", disallowed_special=())
+                found = tokenizer.encode_to_numpy(value.as_py() or "", allowed_special="all")
                 ids.append(key)
                 tokens.append(np.concatenate((found.astype("<u4"), end)))
                 held += len(tokens[-1])

@@ -14,22 +14,22 @@ from orchard.llm.packing import assign, load_tokenizer, pack
 from orchard.llm.warc import archive_round_trip, payload_digest, read_records, record_bytes
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-TEXTS = [None, "", " ", "Hello world", "don't\n\n  stop \t x", "é漢字🙂 1234567", "<|endoftext|>", "ab " * 9000, "word\x00 \x85 z"]
+TEXTS = [None, "", " ", "Hello world", "don't\n\n  stop \t x", "é漢字🙂 1234567", "<|endoftext|>", "a <|endoftext|> b<|endoftext", "ab " * 9000, "word\x00 \x85 z"]
 
 
 def test_ids_equal_the_tokenizers_library():
     reference = Tokenizer.from_file(TOKENIZER)
-    reference.encode_special_tokens = True
     ours = load_tokenizer(TOKENIZER)
     for text in filter(None, TEXTS):
-        assert ours.encode_ordinary(text) == reference.encode(text, add_special_tokens=False).ids
+        assert ours.encode(text, allowed_special="all") == reference.encode(text, add_special_tokens=False).ids
 
 
 def test_pack_keeps_every_token_once_and_fills_sequences(spark):
     rows = list(enumerate(TEXTS)) + [(None, "no id"), (3, "Hello world")]
     table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
     pieces = pack(table, TOKENIZER).collect()
-    reference = load_tokenizer(TOKENIZER)
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    encode = lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         ids = np.frombuffer(p.tokens, "<u4").tolist()
@@ -39,9 +39,9 @@ def test_pack_keeps_every_token_once_and_fills_sequences(spark):
     for doc, text in rows[:-2]:
         if doc != 3:
             parts = sorted(by_doc[doc])
-            whole = reference.encode_ordinary(text or "") + [1]
+            whole = encode(text) + [1]
             assert sum((x for _, x, _ in parts), []) == whole and parts[0][2] == len(whole)
-    assert sum(p.length for p in pieces) == sum(len(reference.encode_ordinary(t or "")) + 1 for _, t in rows)
+    assert sum(p.length for p in pieces) == sum(len(encode(t)) + 1 for _, t in rows)
     for parts in by_sequence.values():
         end = 0
         for offset, length in sorted(parts):
