@@ -150,7 +150,8 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
 
     shares = F.create_map(*(F.lit(v) for k in languages for v in (k, min(1.0, ROWS_PER_LANGUAGE / sizes[k]))))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < shares[F.col("lang")] * (1 << 20)
-    sample = rows.filter(drawn).select("lang", profile("text").alias("x")).toArrow()
+    # Copies of one text are drawn together, so each text counts once: a text that repeats a lot cannot swell the sample.
+    sample = rows.filter(drawn).distinct().select("lang", profile("text").alias("x")).toArrow()
     x = _weighted(np.stack([np.frombuffer(v.as_py(), np.float32) for v in sample["x"]]), idf) if len(sample) else np.zeros((0, FEATURES))
     y = np.array([languages.index(v) for v in sample["lang"].to_pylist()], np.int64)
     order = np.random.default_rng(1).permutation(len(y))
