@@ -2,7 +2,11 @@
 
     python -m orchard run JOB --data DIR --out PATH [--format parquet|csv|json]
     python -m orchard similar-items --data DIR --item-id N [--pairs-above 50] [--k 10] --out PATH
-    python -m orchard recommend --data DIR --user-id N [N ...] --out PATH
+    python -m orchard similar-items --data DIR --item-id N --pairs PATH --out PATH
+    python -m orchard recommend --data DIR [--user-id N [N ...]] --out PATH
+    python -m orchard tune-recommender --data DIR --model DIR --out PATH
+    python -m orchard channel-audience --data DIR --tables DIR --out PATH
+    python -m orchard ingest-logs --source DIR --state DIR --updates DIR --out PATH [--interval "1 minute"]
     python -m orchard status-counts --source DIR --state DIR --updates DIR --out PATH [--interval "1 minute"]
     python -m orchard trending --source DIR --state DIR --updates DIR --out PATH [--lateness "15 minutes"]
     python -m orchard list
@@ -10,7 +14,9 @@
 ``JOB`` is ``<module>.<function>`` under ``orchard.plans`` (for example
 ``telemetry.device_kpi_report``).  No master is set here, so ``spark-submit`` (or the
 cluster's defaults) decides where the job runs; the checkpoint folder comes from
-``spark.checkpoint.dir``.  The two stream jobs keep their place in ``--state`` and their
+``spark.checkpoint.dir``.  ``--pairs`` names a saved result of ``similarity.item_similarity_table``,
+which answers without the ratings.  Without ``--user-id`` every user gets recommendations.
+The stream jobs keep their place in ``--state`` and their
 results per batch in ``--updates``, so the same command later carries on with new files;
 with ``--interval`` they run until stopped.
 """
@@ -23,8 +29,10 @@ import inspect
 import pkgutil
 
 import orchard.plans
-from orchard.plans import ml, similarity, streams
+from orchard.plans import ml, similarity, streams, telemetry
 from orchard.session import build_session
+from orchard.sources.tables import read_table
+from orchard.streaming.log_ingest import ingest_logs
 
 
 def _jobs() -> dict[str, object]:
@@ -63,14 +71,19 @@ def main(argv: list[str] | None = None) -> None:
     sim.add_argument("--format", default="parquet")
     rec = sub.add_parser("recommend")
     rec.add_argument("--data", required=True)
-    rec.add_argument("--user-id", type=int, nargs="+", required=True)
-    for stream in (sub.add_parser("status-counts"), sub.add_parser("trending")):
+    rec.add_argument("--user-id", type=int, nargs="+")
+    sim.add_argument("--pairs")
+    for name, folder in (("tune-recommender", "--model"), ("channel-audience", "--tables")):
+        job = sub.add_parser(name)
+        job.add_argument("--data", required=True)
+        job.add_argument(folder, required=True)
+    for stream in (sub.add_parser("status-counts"), sub.add_parser("trending"), sub.add_parser("ingest-logs")):
         for folder in ("--source", "--state", "--updates"):
             stream.add_argument(folder, required=True)
         stream.add_argument("--interval")
     sub.choices["status-counts"].add_argument("--source-format", default="text", choices=["text", "parquet"])
     sub.choices["trending"].add_argument("--lateness", default="15 minutes")
-    for command in ("recommend", "status-counts", "trending"):
+    for command in ("recommend", "tune-recommender", "channel-audience", "status-counts", "trending", "ingest-logs"):
         sub.choices[command].add_argument("--out", required=True)
         sub.choices[command].add_argument("--format", default="parquet")
     args = parser.parse_args(argv)
@@ -84,7 +97,16 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "run":
         df = jobs[args.job](spark, args.data)
     elif args.command == "recommend":
-        df = ml.als_recommendations_for(spark, args.data, args.user_id)
+        df = ml.recommend(spark, args.data, args.user_id)
+    elif args.command == "tune-recommender":
+        df = ml.tune_regularisation(spark, args.data, args.model)
+    elif args.command == "channel-audience":
+        df = telemetry.load_channel_audience(read_table(spark, args.data, "box_lines"), args.tables)
+    elif args.command == "ingest-logs":
+        df = ingest_logs(spark, args.source, args.state, args.updates, args.interval)
+    elif args.command == "similar-items" and args.pairs:
+        df = similarity.saved_similar_items(spark, args.data, args.pairs, args.item_id, score_above=args.score_above,
+                                            pairs_above=args.pairs_above, k=args.k)
     elif args.command == "status-counts":
         df = streams.follow_status_counts(spark, args.source, args.state, args.updates, args.source_format, args.interval)
     elif args.command == "trending":

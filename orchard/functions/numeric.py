@@ -44,6 +44,11 @@ def int_or_zero(col: Column) -> Column:
     return F.coalesce(col.try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
+def whole_or_zero(col: Column) -> Column:
+    """Digits with an optional minus sign to a 64-bit integer; any other text counts as 0."""
+    return int_or_zero(F.when(col.rlike(r"\A-?[0-9]+\z"), col))
+
+
 def decimal_or_zero(col: Column) -> Column:
     """Text to a double; text that is absent or not a plain decimal number counts as 0."""
     number = F.when(col.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), col)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -10,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orchard.operators.ratings import latest_ratings
-from orchard.operators.splits import per_user_holdout
+from orchard.operators.splits import global_positions, k_fold_split, per_user_holdout
+from orchard.sources.tables import staged, write_table
 
 #: User and item blocks of a model unless the caller asks for others.
 ALS_BLOCKS = 10
@@ -63,6 +66,78 @@ def als_recommendations(ratings: DataFrame, users: DataFrame, titles: DataFrame,
             .orderBy("user_id", "rank"))
 
 
+def numbered_ids(df: DataFrame, column: str) -> DataFrame:
+    """``(column, number)``: each distinct id with its place in the order of ids.
+
+    ALS takes 32-bit ids only; numbers stay in that range for up to two billion ids, however
+    large the ids themselves are.
+    """
+    return staged(global_positions(df.select(column).distinct(), [F.asc(column)], "number").select(column, "number"), "numbers")
+
+
+def with_numbers(ratings: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """``ratings`` with each user and item id replaced by its number; other columns stay."""
+    return (ratings.join(users, "user_id").withColumn("user_id", F.col("number")).drop("number")
+            .join(items, "item_id").withColumn("item_id", F.col("number")).drop("number"))
+
+
+def recommend(ratings: DataFrame, titles: DataFrame, wanted: DataFrame | None = None, k: int = 10, rank: int = 10,
+              max_iter: int = 5, reg: float = 0.01, seed: int = 0, blocks: int = ALS_BLOCKS) -> DataFrame:
+    """``(user_id, rank, item_id, title, score)``: ``k`` items for every user with a rating, or
+    for those in ``wanted`` (column ``user_id``).
+
+    Like ``als_recommendations`` for ids of any size.  Unknown users give no rows.
+    """
+    latest = staged(latest_ratings(ratings), "latest-ratings")
+    users, items = numbered_ids(latest, "user_id"), numbered_ids(latest, "item_id")
+    model = train_als(with_numbers(latest, users, items), rank, max_iter, reg, seed, blocks)
+    if wanted is None:
+        found = model.recommendForAllUsers(k)
+    else:
+        chosen = users.join(wanted.select("user_id").distinct(), "user_id", "left_semi")
+        found = model.recommendForUserSubset(chosen.select(F.col("number").cast("int").alias("user")), k)
+    rows = (found.select("user", F.posexplode("recommendations").alias("pos", "rec"))
+            .select("user", (F.col("pos") + 1).cast("int").alias("rank"), F.col("rec.item").alias("item"),
+                    F.col("rec.rating").cast("double").alias("score")))
+    named = items.join(titles.select("item_id", "title"), "item_id", "left").withColumnRenamed("number", "item")
+    return (rows.join(named, "item").join(users.withColumnRenamed("number", "user"), "user")
+            .select("user_id", "rank", "item_id", "title", "score"))
+
+
+def tune_regularisation(ratings: DataFrame, out: str, candidates: tuple[float, ...] = (0.01, 0.1, 1.0), folds: int = 5,
+                        rank: int = 10, max_iter: int = 5, seed: int = 0, blocks: int = ALS_BLOCKS) -> DataFrame:
+    """``(reg, n_scored, rmse, baseline_rmse, is_chosen)`` per candidate, by cross-validation.
+
+    Every fold is scored by a model that never saw it, where user and item both occur in that
+    model's ratings.  The baseline predicts the mean of those ratings.  The model with the
+    lowest error (the smaller ``reg`` among equals) is trained again on all ratings and saved
+    to ``out/model``; ``out/users`` and ``out/items`` translate its ids.  Only one row of sums
+    per model reaches the driver.
+    """
+    latest = staged(latest_ratings(ratings), "latest-ratings")
+    users, items = numbered_ids(latest, "user_id"), numbered_ids(latest, "item_id")
+    split = staged(with_numbers(k_fold_split(latest, folds), users, items), "folds")
+    sums = {reg: [0, 0.0, 0.0] for reg in candidates}
+    for fold in range(1, folds + 1):
+        train, test = split.filter(F.col("fold") != fold), split.filter(F.col("fold") == fold)
+        mean = train.agg(F.avg("rating")).first()[0]
+        if mean is None:
+            continue
+        for reg in candidates:
+            scored = train_als(train, rank, max_iter, reg, seed, blocks).transform(_als_input(test))
+            off = F.col("prediction").cast("double") - F.col("rating")
+            row = scored.agg(F.count(F.lit(1)), F.sum(off * off), F.sum(F.pow(F.col("rating") - F.lit(mean), 2))).first()
+            sums[reg] = [a + (b or 0) for a, b in zip(sums[reg], row)]
+    rmse = {reg: (n, math.sqrt(e / n), math.sqrt(b / n)) if n else (0, None, None) for reg, (n, e, b) in sums.items()}
+    chosen = min((reg for reg in candidates if rmse[reg][0]), key=lambda reg: (rmse[reg][1], reg), default=None)
+    if chosen is not None:
+        train_als(split, rank, max_iter, chosen, seed, blocks).write().overwrite().save(f"{out}/model")
+        write_table(users, f"{out}/users")
+        write_table(items, f"{out}/items")
+    return ratings.sparkSession.createDataFrame([(reg, *rmse[reg], reg == chosen) for reg in candidates],
+                                                "reg double, n_scored bigint, rmse double, baseline_rmse double, is_chosen boolean")
+
+
 def als_training_rmse(model: ALSModel, ratings: DataFrame) -> DataFrame:
     """One row ``rmse``: the model's error over ``ratings``."""
     scored = model.transform(_als_input(ratings))

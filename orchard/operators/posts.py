@@ -7,6 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orchard.operators.splits import global_positions
+from orchard.sources.tables import staged
+
 
 def questions(posts: DataFrame) -> DataFrame:
     """Question posts (``post_type_id`` 1) with their main fields."""
@@ -87,6 +90,35 @@ def top_questions_by_score(posts: DataFrame, k: int = 10) -> DataFrame:
             .orderBy(F.desc("score"), F.asc_nulls_last("id")).limit(k))
 
 
+def tag_answer_report(posts: DataFrame) -> DataFrame:
+    """``(tag, n_questions, n_answered, median_wait_hours)`` for each tag of any question.
+
+    A question counts once per tag however often its row repeats, and is answered if the
+    dump holds an answer to it.  Its wait runs from its earliest creation date to that of
+    its earliest answer.
+
+    The median is exact.  All waits are put in one order by a distributed sort and each tag
+    picks its middle rows by position, so a tag with a large share of all questions is never
+    gathered in one task.
+    """
+    known = posts.filter("id is not null")
+    answers = (known.filter("post_type_id = 2 and parent_id is not null").groupBy(F.col("parent_id").alias("id"))
+               .agg(F.min("creation_date").alias("answered"), F.lit(True).alias("has_answer")))
+    asked = known.filter("post_type_id = 1")
+    created = asked.groupBy("id").agg(F.min("creation_date").alias("asked"))
+    tags = asked.select("id", F.explode(F.regexp_extract_all("tags", F.lit("<([^>]*)>"), F.lit(1))).alias("tag"))
+    seconds = F.expr("cast(cast(answered - asked as interval second) as decimal(20, 6))").cast("double")
+    tagged = staged(tags.filter("tag <> ''").distinct().join(created, "id").join(answers, "id", "left")
+                    .select("tag", "has_answer", (seconds / 3600).alias("wait")), "tagged-questions")
+
+    placed = global_positions(tagged.filter("wait is not null").select("tag", "wait"), [F.asc("tag"), F.asc("wait")])
+    span = placed.groupBy("tag").agg(F.min("pos").alias("first"), F.count(F.lit(1)).alias("n"))
+    middle = "pos - first = (n - 1) div 2 or pos - first = n div 2"
+    medians = placed.join(span, "tag").filter(middle).groupBy("tag").agg(F.avg("wait").alias("median_wait_hours"))
+    return (tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("n_questions"), F.count("has_answer").alias("n_answered"))
+            .join(medians, "tag", "left"))
+
+
 # Every KPI computed from one parse of the dump, by output name.
 POST_KPIS = {
     "questions": questions,

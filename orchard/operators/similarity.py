@@ -14,7 +14,7 @@ other ratings, which costs one pass over the ratings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.operators.ratings import item_counts, latest_ratings
@@ -118,6 +118,25 @@ def best_matches(matches: DataFrame, titles: DataFrame, score_above: float = 0.9
             .orderBy(F.desc("score"), F.desc("num_pairs"), "item_id"))
 
 
+def matches_of_every_item(similarities: DataFrame, titles: DataFrame, score_above: float = 0.97, pairs_above: int = 50,
+                          k: int = 10) -> DataFrame:
+    """``(item_id, rank, match_id, match_title, score, num_pairs)``: the ``k`` best matches of
+    each item in a saved similarity table.
+
+    Scores are rounded to 10 decimals first, so equal ratings give equal scores.  Both
+    thresholds are strict; better means score, then co-raters, then the smaller id.
+    """
+    good = (similarities.withColumn("score", F.round("score", 10))
+            .filter((F.col("score") > F.lit(score_above)) & (F.col("num_pairs") > F.lit(pairs_above))))
+    sides = F.array(F.struct(F.col("item1").alias("item_id"), F.col("item2").alias("match_id")),
+                    F.struct(F.col("item2").alias("item_id"), F.col("item1").alias("match_id")))
+    best = Window.partitionBy("item_id").orderBy(F.desc("score"), F.desc("num_pairs"), "match_id")
+    ranked = (good.select(F.inline(sides), "score", "num_pairs")
+              .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k))
+    names = titles.select(F.col("item_id").alias("match_id"), F.col("title").alias("match_title"))
+    return ranked.join(names, "match_id", "left").select("item_id", "rank", "match_id", "match_title", "score", "num_pairs")
+
+
 def item_matches_among(ratings: DataFrame, query_items: DataFrame, dedupe: bool = True) -> DataFrame:
     """``(query_id, other_id, score, num_pairs)`` for each item of ``query_items(item_id)``.
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orchard.functions.numeric import decimal_or_zero, int_or_zero
+from orchard.functions.numeric import decimal_or_zero, int_or_zero, whole_or_zero
+from orchard.sources.telemetry import extract_event_attributes, parse_device_events
 
 
 def _event_record_count(events: DataFrame, event_id: str, marker: str) -> DataFrame:
@@ -124,6 +125,33 @@ def top_offers_by_price(events: DataFrame, k: int = 5) -> DataFrame:
             .orderBy(F.desc("max_price"), F.asc_nulls_last("offer_id")).limit(k))
 
 
+def tuning_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Distinct event-``100`` lines as ``(line, day, channel, device_id, secs)``.
+
+    ``day`` is the date that ``ts`` starts with, as written.  It is null if there is no such
+    date or the payload is not well-formed; such a line is unreadable.  A channel or duration
+    that is absent or not an integer is 0.
+    """
+    text = F.col(line_col)
+    own = lines.filter(F.get(F.split(text, r"\^", -1), F.lit(2)) == "100").select(text.alias("line")).distinct()
+    events = extract_event_attributes(parse_device_events(own, keep_line=True))
+    day = F.substring("ts", 1, 10)
+    day = F.when(F.col("attrs").isNotNull() & day.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), day).try_cast("date")
+    return events.select("line", day.alias("day"), whole_or_zero(_attr("ChannelNumber")).alias("channel"),
+                         "device_id", whole_or_zero(_attr("Duration")).alias("secs"))
+
+
+def channel_audience(records: DataFrame) -> DataFrame:
+    """``(day, channel, n_devices, total_secs)`` of readable ``tuning_records``.
+
+    Records are first added up per device, so a channel or device with a large share of them
+    is combined in many tasks.
+    """
+    by_device = records.filter("day is not null").groupBy("day", "channel", "device_id").agg(F.sum("secs").alias("secs"))
+    return by_device.groupBy("day", "channel").agg(F.count_if(F.col("device_id") != "").alias("n_devices"),
+                                                   F.sum("secs").alias("total_secs"))
+
+
 # Every KPI computed from one parse of the lines, by output name.
 DEVICE_KPIS = {
     "live_tv_event_count": live_tv_event_count,

@@ -11,6 +11,7 @@ from orchard.operators import ml as ops
 from orchard.operators.splits import train_test_split
 from orchard.plans._io import table, written
 from orchard.plans.ratings import _ratings
+from orchard.session import staging_path
 
 SEED = 0
 REQUESTED_USERS = (1, 2, 3)
@@ -27,6 +28,26 @@ def als_recommendations_for(spark: SparkSession, data_dir: str, user_ids: Iterab
                                    k=10, rank=10, max_iter=5, reg=0.01, seed=SEED)
 
 
+def recommend(spark: SparkSession, data_dir: str, user_ids: Iterable[int] | None = None) -> DataFrame:
+    """Top ten items for the given users, by default for every user with a rating."""
+    users = None if user_ids is None else spark.createDataFrame([(u,) for u in user_ids], "user_id bigint")
+    return ops.recommend(_ratings(spark, data_dir), table(spark, data_dir, "titles"), users, seed=SEED)
+
+
+def als_recommendations_subset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend(spark, data_dir)
+
+
+def tune_regularisation(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Compare regularisations and save the best model with its id tables under ``out``."""
+    return ops.tune_regularisation(_ratings(spark, data_dir), out, seed=SEED)
+
+
+def recommender_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``tune_regularisation`` with a model that lasts as long as the session."""
+    return tune_regularisation(spark, data_dir, staging_path(spark, "recommender"))
+
+
 def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the per-user hold-out split once, then train on it and score its test rows."""
     split = written(ops.holdout_split(_ratings(spark, data_dir), holdout=10), "als-holdout-split")

@@ -51,6 +51,12 @@ def top_questions_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_questions_by_score(_posts(spark, data_dir), k=10)
 
 
+def tag_answer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions, answered questions and the median wait per tag, from one parse of the dump."""
+    wanted = ("id", "post_type_id", "parent_id", "creation_date", "tags")
+    return ops.tag_answer_report(written(_posts(spark, data_dir).select(*wanted), "posts"))
+
+
 def posts_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the dump once, then compute and write every KPI.
 
@@ -124,3 +130,14 @@ TOP_QUESTIONS_BY_SCORE_SQL = _POSTS + """
 SELECT id, coalesce(score, 0) AS score, title FROM posts WHERE post_type_id = 1
 ORDER BY coalesce(score, 0) DESC, id NULLS LAST LIMIT 10
 """
+
+TAG_ANSWER_REPORT_SQL = _POSTS + """
+, asked AS (SELECT id, min(creation_date) AS asked FROM posts WHERE post_type_id = 1 AND id IS NOT NULL GROUP BY id),
+  answers AS (SELECT parent_id AS id, min(creation_date) AS answered FROM posts
+              WHERE post_type_id = 2 AND id IS NOT NULL AND parent_id IS NOT NULL GROUP BY parent_id),
+  tagged AS (SELECT DISTINCT id, unnest(regexp_extract_all(tags, '<([^>]*)>', 1)) AS tag FROM posts
+             WHERE post_type_id = 1 AND id IS NOT NULL)
+SELECT tag, count(*) AS n_questions, count(answers.id) AS n_answered,
+       median((epoch_us(answered) - epoch_us(asked)) / 3600000000) AS median_wait_hours
+FROM tagged JOIN asked USING (id) LEFT JOIN answers USING (id) WHERE tag <> '' GROUP BY tag
+"""

@@ -17,6 +17,18 @@ def item_similarity_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(sims, "item-similarity", order=["item1", "item2"])
 
 
+def similar_items_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item's ten best matches, listed from the written pair table."""
+    return ops.matches_of_every_item(item_similarity_table(spark, data_dir), table(spark, data_dir, "titles"))
+
+
+def saved_similar_items(spark: SparkSession, data_dir: str, pairs: str, item_id: int, score_above: float = 0.97,
+                        pairs_above: int = 50, k: int = 10) -> DataFrame:
+    """Best matches of ``item_id`` from a pair table saved at ``pairs``, without the ratings."""
+    matches = ops.saved_matches(spark.read.parquet(pairs), item_id)
+    return ops.best_matches(matches, table(spark, data_dir, "titles"), score_above, pairs_above, k)
+
+
 def similar_items_for(spark: SparkSession, data_dir: str, item_id: int, score_above: float = 0.97,
                       pairs_above: int = 50, k: int = 10) -> DataFrame:
     """Best matches of ``item_id`` with titles (the standalone entry point's job)."""
@@ -86,3 +98,14 @@ SELECT m.query_id, m.item_id, t.title, m.score, m.num_pairs
 FROM matches m LEFT JOIN titles t ON t.item_id = m.item_id
 ORDER BY m.score DESC, m.num_pairs DESC, m.item_id LIMIT 10
 """
+
+SIMILAR_ITEMS_CATALOGUE_SQL = _PAIRS + """
+, good AS (SELECT item1, item2, round(score, 10) AS score, num_pairs FROM sims
+           WHERE round(score, 10) > 0.97 AND num_pairs > 50),
+  ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, num_pairs DESC, match_id) AS INTEGER) AS rank
+    FROM (SELECT item1 AS item_id, item2 AS match_id, score, num_pairs FROM good
+          UNION ALL SELECT item2, item1, score, num_pairs FROM good))
+SELECT r.item_id, r.rank, r.match_id, t.title AS match_title, r.score, r.num_pairs
+FROM ranked r LEFT JOIN titles t ON t.item_id = r.match_id WHERE rank <= 10
+"""

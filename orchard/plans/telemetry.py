@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orchard.operators import telemetry as ops
 from orchard.plans._io import kpi_report, table, written
+from orchard.session import staging_path
+from orchard.sources.tables import staged, write_table
 from orchard.sources.telemetry import extract_event_attributes as with_attributes
 from orchard.sources.telemetry import parse_device_events as parse_lines
 from orchard.sources.text import field_count_profile as profile_fields
@@ -80,6 +82,23 @@ def top_offers_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_offers_by_price(_with_attrs(spark, data_dir), k=5)
 
 
+def load_channel_audience(lines: DataFrame, out: str) -> DataFrame:
+    """Load telemetry lines into ``out`` and return the daily audience per channel.
+
+    ``out/audience`` is partitioned by day; ``out/unreadable`` holds the event 100 lines that
+    have no valid date or payload.  A repeated load replaces both.
+    """
+    records = staged(ops.tuning_records(lines), "tuning-records")
+    write_table(records.filter("day is null").select("line"), f"{out}/unreadable")
+    audience = ops.channel_audience(records)
+    audience.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{out}/audience")
+    return lines.sparkSession.read.schema(audience.schema).parquet(f"{out}/audience").select(audience.columns)
+
+
+def channel_audience_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_channel_audience(table(spark, data_dir, "box_lines"), staging_path(spark, "channel-audience"))
+
+
 def device_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the lines once, then compute and write every KPI.
 
@@ -186,3 +205,16 @@ SELECT {_attr('OfferId')} AS offer_id, max(coalesce(TRY_CAST({_attr('Price')} AS
 FROM wf WHERE event_id IN ('102', '113') AND ok GROUP BY 1
 ORDER BY max_price DESC, offer_id NULLS LAST LIMIT 5
 """
+
+
+def _whole0(expr: str) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, '-?[0-9]+') THEN {_int0(expr)} ELSE 0 END"
+
+
+CHANNEL_AUDIENCE_DAILY_SQL = _EVENTS.replace("FROM box_lines", "FROM (SELECT DISTINCT line FROM box_lines)") + f"""
+SELECT TRY_CAST(ts[:10] AS DATE) AS day, {_whole0(_attr('ChannelNumber'))} AS channel,
+       count(DISTINCT nullif(device_id, '')) AS n_devices, CAST(sum({_whole0(_attr('Duration'))}) AS BIGINT) AS total_secs
+FROM wf WHERE event_id = '100' AND ok AND regexp_full_match(ts[:10], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+  AND TRY_CAST(ts[:10] AS DATE) IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -15,12 +15,13 @@ ACCESS_LOG_PATTERN = (
 LOG_COLUMNS = ("host", "ts", "method", "endpoint", "protocol", "status", "content_size")
 
 
-def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_access_log(lines: DataFrame, line_col: str = "line", keep_line: bool = False) -> DataFrame:
     """One row per line with host, ts, method, endpoint, protocol, status, content_size.
 
     ``ts`` is the instant with the line's UTC offset applied.  A missing protocol or a
     ``-`` size is null.  A line that does not match keeps its row with null in every
-    column.  Works on batch and streaming DataFrames alike.
+    column.  With ``keep_line`` the text itself follows as ``line``.  Works on batch and
+    streaming DataFrames alike.
 
     The pattern runs once per line: one replacement rewrites a matching line into its
     seven groups joined by single spaces (no group but the time stamp can hold a space,
@@ -37,7 +38,8 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ok = part(0) != ""
     stamp = F.concat_ws(" ", part(1), part(2))
     protocol, size = part(5), part(7)
-    return lines.select(F.split(groups, " ", -1).alias("_parts")).select(
+    text = [F.col(line_col).alias("line")] if keep_line else []
+    return lines.select(F.split(groups, " ", -1).alias("_parts"), *text).select(
         F.when(ok, part(0)).alias("host"),
         F.when(ok, F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))).alias("ts"),
         F.when(ok, part(3)).alias("method"),
@@ -45,4 +47,5 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.when(ok & (protocol != ""), protocol).alias("protocol"),
         F.when(ok, part(6).try_cast("int")).alias("status"),
         F.when(ok & (size != "-"), size.try_cast("bigint")).alias("content_size"),
+        *(["line"] if keep_line else []),
     )

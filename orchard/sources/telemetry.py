@@ -13,15 +13,17 @@ _CORRUPT = "_corrupt_record"
 _ONE_ELEMENT = r"(?s)^\s*(?:<\?[^>]*>\s*)?<([^\s/>]+)(?:[^<]*+(?<=/>)|(?>.*?</\1\s*>))\s*$"
 
 
-def parse_device_events(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_device_events(lines: DataFrame, line_col: str = "line", keep_line: bool = False) -> DataFrame:
     """Split each line at every ``^`` into the seven event fields, as text.
 
     No trimming or type conversion; a field missing because the line is short becomes
-    the empty string, and fields after the seventh are ignored.
+    the empty string, and fields after the seventh are ignored.  With ``keep_line`` the whole
+    line follows as ``line``.
     """
     parts = F.split(F.col(line_col), r"\^", -1)
     return lines.select(*[F.coalesce(F.get(parts, i), F.lit("")).alias(name)
-                          for i, name in enumerate(EVENT_FIELDS)])
+                          for i, name in enumerate(EVENT_FIELDS)],
+                        *([F.col(line_col).alias("line")] if keep_line else []))
 
 
 def _payload_doc(payload: F.Column, child: str) -> F.Column:

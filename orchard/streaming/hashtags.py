@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orchard.streaming.sinks import read_epochs, read_stream, run_stream
+from orchard.streaming.sinks import epoch_writer, read_epochs, read_stream, run_stream
 
 PANE_SCHEMA = "pane_start timestamp, hashtag string, n bigint"
 
@@ -127,7 +127,7 @@ def run_pane_counts(spark: SparkSession, source: str, checkpoint: str, output: s
     """
     messages = read_stream(spark, source, "tweet_id bigint, ts timestamp, text string")
     tags = extract_hashtags(messages).withWatermark("ts", lateness)
-    query = run_stream(pane_counts(tags, slide_seconds), "update", checkpoint, output, interval)
+    query = run_stream(pane_counts(tags, slide_seconds), "update", checkpoint, epoch_writer(output), interval)
     progress = query.recentProgress
     late = sum(s.numRowsDroppedByWatermark for p in progress for s in p.stateOperators)
     if late:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.sources.access_log import parse_access_log
-from orchard.streaming.sinks import latest_epoch, read_epochs, read_stream, run_stream
+from orchard.streaming.sinks import epoch_writer, latest_epoch, read_epochs, read_stream, run_stream
 
 
 def status_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -28,5 +28,5 @@ def run_status_counts(spark: SparkSession, source: str, checkpoint: str, output:
     """
     lines = read_stream(spark, source, "value string" if fmt == "text" else f"{line_col} string", fmt)
     counts = status_counts(lines, "value" if fmt == "text" else line_col)
-    run_stream(counts, "complete", checkpoint, output, interval)
+    run_stream(counts, "complete", checkpoint, epoch_writer(output), interval)
     return latest_epoch(read_epochs(spark, output, "status int, n bigint"))
