@@ -10,7 +10,9 @@ can have padding.  Nothing is shuffled, and a block's size bounds the memory.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,9 @@ LINEAR = 6 * 768
 BLOCK_TOKENS = 1 << 22
 
 #: How byte-level BPE vocabularies of this family split text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+#: White space as that pattern understands it, and the length from which a text is cut at it.
+WHITE_SPACE, LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]+"), 10000
 
 
 def load_tokenizer(path: str) -> tiktoken.Encoding:
@@ -33,7 +37,7 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     ``tiktoken`` gives the same ids and takes less than half the time.  The vocabulary's
     characters stand for bytes: printable ones for themselves, the rest for code points from
     256 on, in order.  Where a text spells out an added token such as ``<|endoftext|>``,
-    ``encode`` with ``allowed_special="all"`` gives that token's id, as ``tokenizers`` does.
+    ``token_ids`` gives that token's id, as ``tokenizers`` does.
     """
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
@@ -45,6 +49,23 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a whole text, however long its runs of white space are.
+
+    The pattern gives a run's last character to the word after it, for which the tokenizer
+    must step back through the run and gives up beyond about a million characters.  Such a
+    text is encoded in parts that end where the pattern would split anyway.
+    """
+    try:
+        return tokenizer.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        added = tuple(tokenizer.special_tokens_set)
+        cuts = [run.end() - 1 for run in WHITE_SPACE.finditer(text)
+                if run.end() - run.start() >= LONG_SPACE and run.end() < len(text) and not text.startswith(added, run.end())]
+        return np.concatenate([tokenizer.encode_to_numpy(text[a:b], allowed_special="all")
+                               for a, b in pairwise([0, *cuts, len(text)])])
+
+
 def assign(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Pack documents of the given lengths: (document, start, length, sequence, offset) per piece.
 
@@ -108,7 +129,7 @@ def pack(docs: DataFrame, tokenizer_path: str, id: str = "doc_id", text: str = "
         end = np.array([end_id], "<u4")
         for batch in batches:
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = tokenizer.encode_to_numpy(value.as_py() or "", allowed_special="all")
+                found = token_ids(tokenizer, value.as_py() or "")
                 ids.append(key)
                 tokens.append(np.concatenate((found.astype("<u4"), end)))
                 held += len(tokens[-1])

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from orchard.llm.packing import assign, load_tokenizer, pack
+from orchard.llm.packing import assign, load_tokenizer, pack, token_ids
 from orchard.llm.warc import archive_round_trip, payload_digest, read_records, record_bytes
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -21,7 +21,13 @@ def test_ids_equal_the_tokenizers_library():
     reference = Tokenizer.from_file(TOKENIZER)
     ours = load_tokenizer(TOKENIZER)
     for text in filter(None, TEXTS):
-        assert ours.encode(text, allowed_special="all") == reference.encode(text, add_special_tokens=False).ids
+        assert token_ids(ours, text).tolist() == reference.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("text", ["{}", "{}x", "a\n{}\nb {}<|endoftext|>{}'s", "{}\x1c{}\u3000\u3000é"])
+def test_ids_of_very_long_white_space_equal_the_tokenizers_library(text):
+    text = text.replace("{}", " " * 1_200_000)
+    assert token_ids(load_tokenizer(TOKENIZER), text).tolist() == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
 
 
 def test_pack_keeps_every_token_once_and_fills_sequences(spark):
