@@ -1,8 +1,8 @@
 """Evaluation splits: per-user hold-out, contiguous k-fold and a keyed random split.
 
 None of them uses an unpartitioned window over the fact table.  Global positions come
-from a distributed range sort plus per-partition offsets; per-user positions are found in
-two bounded steps so that one very active user is spread over many tasks.
+from a distributed range sort plus per-partition offsets; per-user positions are only
+given to the few rows of each user that can be test rows.
 """
 
 from __future__ import annotations
@@ -59,44 +59,25 @@ def k_fold_split(ratings: DataFrame, k: int = 5) -> DataFrame:
     return numbered.select("user_id", "item_id", "rating", "ts", fold.cast("int").alias("fold"))
 
 
-def per_user_holdout(ratings: DataFrame, start: int = 1, stop: int = 10, max_test: int = 0,
-                     salt_buckets: int | None = None) -> DataFrame:
+def per_user_holdout(ratings: DataFrame, start: int = 1, stop: int = 10, max_test: int = 0) -> DataFrame:
     """Mark each user's rows numbered ``start``..``stop`` (order: ``ts`` nulls last,
-    ``item_id``, ``rating``) as test rows; all others train.
-
-    Identical rows are counted once with a multiplicity, so repeated rows are numbered
-    separately without being shuffled one by one.  Each user's distinct rows are spread
-    over ``salt_buckets`` window partitions; in each only the rows that can still fall in
-    the first ``stop`` positions survive (at most ``stop`` per bucket), and a second,
-    bounded window per user fixes their exact positions.  With ``max_test > 0`` only the
+    ``item_id``, ``rating``) as test rows; all others train.  With ``max_test > 0`` only the
     first ``max_test`` test rows in the order ``user_id``, position stay test.
 
-    ``salt_buckets`` defaults to the session's shuffle partition count (at least 64), so
-    a user holding a large share of all rows is spread over about as many tasks as the
-    cluster is configured for; the result does not depend on it.
+    Each task passes on at most ``stop`` rows a user for the numbering, so a very active user
+    is no burden.  The test rows found are then counted together with all rows, by all
+    columns: of ``n`` equal rows, as many are marked as there are equal test rows.
     """
-    if salt_buckets is None:
-        configured = ratings.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-        salt_buckets = max(64, int(configured))
-    counted = (ratings.groupBy("user_id", "item_id", "rating", "ts").agg(F.count(F.lit(1)).alias("_c"))
-               .withColumn("_salt", F.pmod(F.xxhash64("item_id", "rating", "ts"), F.lit(salt_buckets))))
-    upto = Window.partitionBy("user_id", "_salt").orderBy(*_rating_order()).rowsBetween(Window.unboundedPreceding, -1)
-    staged = counted.withColumn("_before", F.coalesce(F.sum("_c").over(upto), F.lit(0)))
-    candidates = staged.filter(F.col("_before") < stop)
-    rest = staged.filter(F.col("_before") >= stop)
-    exact = Window.partitionBy("user_id").orderBy(*_rating_order()).rowsBetween(Window.unboundedPreceding, -1)
-    placed = (candidates.withColumn("_before", F.coalesce(F.sum("_c").over(exact), F.lit(0)))
-              .unionByName(rest.withColumn("_before", F.lit(None).cast("bigint"))))
-    rows = placed.select("user_id", "item_id", "rating", "ts", "_before",
-                         F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_c"))).alias("_i"))
-    number = F.col("_before") + F.col("_i")
-    flagged = rows.select("user_id", "item_id", "rating", "ts", number.alias("_number"),
-                          F.coalesce((number >= start) & (number <= stop), F.lit(False)).alias("is_test"))
-    if max_test <= 0:
-        return flagged.drop("_number")
-    tests = global_positions(flagged.filter("is_test"), [F.asc("user_id"), F.asc("_number")], "_rank")
-    capped = tests.select("user_id", "item_id", "rating", "ts", (F.col("_rank") <= max_test).alias("is_test"))
-    return flagged.filter(~F.col("is_test")).drop("_number").unionByName(capped)
+    rows = ratings.select("user_id", "item_id", "rating", "ts")
+    number = F.row_number().over(Window.partitionBy("user_id").orderBy(*_rating_order()))
+    tests = rows.withColumn("_number", number).filter((F.col("_number") <= stop) & (F.col("_number") >= start))
+    if max_test > 0:
+        tests = global_positions(tests, [F.asc("user_id"), F.asc("_number")], "_rank").filter(F.col("_rank") <= max_test)
+    counted = (rows.withColumns({"_row": F.lit(1), "_test": F.lit(0)})
+               .unionByName(tests.select(*rows.columns, F.lit(0).alias("_row"), F.lit(1).alias("_test")))
+               .groupBy(*rows.columns).agg(F.sum("_row").alias("_rows"), F.sum("_test").alias("_tests")))
+    return (counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_rows")))
+            .select(*rows.columns, (F.col("_copy") <= F.col("_tests")).alias("is_test")))
 
 
 def hash_bucket(key: Column, seed: int) -> Column:

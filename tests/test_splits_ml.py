@@ -30,8 +30,7 @@ def _order_key(r):
 
 def test_per_user_holdout_matches_brute_force(spark):
     rows = _ratings()
-    got = collections.Counter(tuple(r) for r in splits.per_user_holdout(
-        spark.createDataFrame(rows, SCHEMA), salt_buckets=4).collect())
+    got = collections.Counter(tuple(r) for r in splits.per_user_holdout(spark.createDataFrame(rows, SCHEMA)).collect())
     want = collections.Counter()
     by_user = collections.defaultdict(list)
     for r in rows:
@@ -42,15 +41,23 @@ def test_per_user_holdout_matches_brute_force(spark):
     assert got == want
 
 
-def test_per_user_holdout_does_not_depend_on_salt_count(spark):
+def test_per_user_holdout_does_not_depend_on_partitions(spark):
     rows = _ratings() + [(9, i % 40, 1 + i % 5, i // 3) for i in range(120)]   # one heavy user
     df = spark.createDataFrame(rows, SCHEMA)
-    results = [collections.Counter(tuple(r) for r in splits.per_user_holdout(df, salt_buckets=n).collect())
-               for n in (1, 3, 64, None)]
+    results = [collections.Counter(tuple(r) for r in splits.per_user_holdout(df.repartition(n)).collect())
+               for n in (1, 3, 64)]
     assert all(r == results[0] for r in results)
     assert sum(n for r, n in results[0].items() if r[0] == 9 and r[-1]) == 10
 
 
+def test_per_user_holdout_marks_some_of_many_equal_rows(spark):
+    rows = [(1, 2, 3, 4)] * 25 + [(1, 1, 1, None)] * 3 + [(1, 1, 3, 1)] * 4 + [(None, 1, 1, 1)] * 12
+    df = splits.per_user_holdout(spark.createDataFrame(rows, SCHEMA), start=3, stop=9)
+    got = collections.Counter(tuple(r) for r in df.collect())
+    assert got == {(1, 2, 3, 4, True): 5, (1, 2, 3, 4, False): 20, (1, 1, 1, None, False): 3, (1, 1, 3, 1, True): 2,
+                   (1, 1, 3, 1, False): 2, (None, 1, 1, 1, True): 7, (None, 1, 1, 1, False): 5}
+
+
 def test_per_user_holdout_cap(spark):
     rows = _ratings()
     df = splits.per_user_holdout(spark.createDataFrame(rows, SCHEMA), max_test=15)
