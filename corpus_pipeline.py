@@ -6,33 +6,62 @@ starts.  All but the last return the columns of the documents table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orchard.llm import decontamination, near_duplicates, packing, quality_classifier, quality_rules
 from orchard.llm.queries import good_labels, tokenizer_path
 from orchard.sources.tables import read_table, staged
 
+#: A shorter match, such as a one-word answer, does not show that a document holds the benchmark.
+LEAST_LEAK_WORDS = 8
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{name}`") for name in docs.columns]
+
 
 def keep_well_formed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the current web policy's quality rules reject."""
-    return quality_rules.ledger(docs).filter(quality_rules.accepted("web-2")).select(docs.columns)
+    """Drop documents that the current web policy's quality rules reject, null and empty texts among them."""
+    whole = docs.select(F.struct(*_columns(docs)).alias("document"), "text")
+    return quality_rules.ledger(whole).filter(quality_rules.accepted("web-2")).select("document.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the co-trained classifiers think more likely bad or toxic than good."""
-    return quality_classifier.score_quality(docs, good_labels(spark, data_dir)).filter("score >= 0.5").select(docs.columns)
+    """Drop documents that the co-trained classifiers think more likely bad or toxic than good.
+
+    Without labels of both kinds all documents stay.
+    """
+    whole = docs.select(F.struct(*_columns(docs)).alias("document"), "doc_id", "text", "source", "lang", "n_chars")
+    return quality_classifier.score_quality(whole, good_labels(spark, data_dir)).filter("score >= 0.5").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Of rows that repeat both id and text one stays.  An id that stands for several texts
+    stays if one of them is its group's first, and documents without an id stay.
+    """
+    groups = near_duplicates.near_duplicate_groups(docs).filter("doc_id is not null")
+    ids = staged(groups.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("first"), F.count(F.lit(1)).alias("n"))
+                 .filter("not first or n > 1"), "ids")
+    kept = docs.join(ids.filter("not first"), "doc_id", "left_anti")
+    repeated = ids.filter("first")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return kept.select(_columns(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = decontamination.find_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain a benchmark item, unless it is a phrase that any text may have.
+
+    Documents are told apart by their text's hash, so missing and repeated ids play no role.
+    """
+    key = F.xxhash64("text")
+    leaks = decontamination.find_contamination(docs.select(key.alias("key"), "text"), read_table(spark, data_dir, "benchmark"), id="key")
+    leaked = leaks.filter(F.col("n_words") >= LEAST_LEAK_WORDS).select(F.col("doc_id").alias("_leaked")).distinct()
+    return docs.join(leaked, key == F.col("_leaked"), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
