@@ -1,9 +1,10 @@
 """Finding benchmark items inside training documents, edited copies included.
 
-Each item's rarest word n-grams in the corpus are its seeds.  Where a document has a seed,
-Smith-Waterman alignment compares the item's words with the words around the place, so
-changed, missing and added words only lower the score.  Items go through in blocks of
-bounded size, and only such a block is sent to the executors.
+Smith-Waterman alignment compares an item's words with a stretch of a document, so changed,
+missing and added words only lower the score.  An alignment with a high enough score always
+keeps some of the item's word pairs, at nearly the same distance from the document's start
+as from the item's, so only stretches with that many are aligned and none is missed.  Items
+go through in blocks of bounded size, and only such a block is sent to the executors.
 """
 
 from __future__ import annotations
@@ -15,11 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm.textruns import ALPHANUMERIC, ngrams, runs, spans
+from orchard.llm.textruns import ALPHANUMERIC, Spans, ngrams, runs, spans
 
-SEED_WORDS = 3
-#: An item keeps this many seeds, or half of its n-grams if that is more.
-LEAST_SEEDS = 16
+#: Pairs of equal words or word pairs that are compared at a time.
+MOST_PAIRS = 1 << 21
 #: UTF-8 bytes of items in one block; a longer item has a block of its own.
 BLOCK_BYTES = 8 << 20
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -52,19 +52,25 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
 
 
 class _Items:
-    """One block of items: their words and where each n-gram occurs."""
+    """One block of items: their words, where each seed occurs, and how many seeds a match keeps.
 
-    def __init__(self, texts: list[str]) -> None:
+    With m equal words and e edits a match scores 2m - e, which must reach 2 * least * length.
+    As e edits leave at most e + 1 unbroken pieces, at least (2 * least - 1) * length - 1 word
+    pairs survive.  Where that promises none, the seeds are single words: least * length of them
+    are equal.  No more than 2 * (1 - least) * length words can be added or missing.
+    """
+
+    def __init__(self, texts: list[str], least: float) -> None:
         self.words: list[np.ndarray] = []
         grams, items, places = [], [], []
         for run in runs(pa.array(texts, pa.string())):
             found = spans(run, ALPHANUMERIC, fold=True)
             begins = np.searchsorted(found.doc, np.arange(len(run) + 1))
             self.words += [found.hash[a:b] for a, b in zip(begins[:-1], begins[1:])]
-            counts = np.diff(begins)
-            for n in range(1, SEED_WORDS + 1):  # items shorter than a seed are one seed
+            in_pairs = self._pairs_kept(np.diff(begins), least) > 0
+            for n in (1, 2):
                 values, first = ngrams(found, n)
-                keep = (counts[found.doc[first]] == n) | (n == SEED_WORDS)
+                keep = in_pairs[found.doc[first]] == (n == 2)
                 grams.append(values[keep])
                 items.append(found.doc[first][keep] + run.first)
                 places.append((first - begins[found.doc[first]])[keep])
@@ -73,28 +79,47 @@ class _Items:
         self.grams = grams[order]
         self.items = np.concatenate(items)[order] if items else np.zeros(0, np.int64)
         self.places = np.concatenate(places)[order] if places else np.zeros(0, np.int64)
-
-    def keep_rarest(self, counts: dict[int, int]) -> None:
-        """Drop all n-grams that are not among their item's rarest in the corpus."""
-        seen = np.array([counts.get(g, 0) for g in self.grams.view(np.int64).tolist()], np.int64)
-        order = np.lexsort((self.places, seen, self.items))
-        owner = self.items[order]
-        rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
-        most = np.maximum(np.bincount(owner, minlength=len(self.words))[owner] // 2, LEAST_SEEDS)
-        keep = np.sort(order[rank < most])
-        self.grams, self.items, self.places = self.grams[keep], self.items[keep], self.places[keep]
-
-    def hits(self, run) -> tuple:
-        """The run's words, and each place of a known n-gram: (hash index range, first word)."""
-        words = spans(run, ALPHANUMERIC, fold=True)
+        length = np.array([len(w) for w in self.words], np.int64)
+        pairs, self.equal = self._pairs_kept(length, least), np.maximum(np.ceil(least * length - 1e-9).astype(np.int64), 1)
+        self.needed = np.where(pairs > 0, pairs, self.equal)
+        self.drift = np.floor(2 * max(1 - least, 0) * length + 1e-9).astype(np.int64)
+        self.reach = int((length + self.drift).max(initial=0))
+
+    @staticmethod
+    def _pairs_kept(length: np.ndarray, least: float) -> np.ndarray:
+        return np.ceil((2 * least - 1) * length - 1 - 1e-9).astype(np.int64)
+
+    def candidates(self, words: Spans) -> dict[tuple[int, int], set[int]]:
+        """Per (document, item), the words at which a copy with enough seeds may begin."""
         found = []
-        for n in range(1, SEED_WORDS + 1):
+        for n in (1, 2):
             values, first = ngrams(words, n)
-            low = np.searchsorted(self.grams, values)
-            at = np.flatnonzero((low < len(self.grams)) & (self.grams[np.minimum(low, len(self.grams) - 1)] == values)) \
-                if len(self.grams) else np.zeros(0, np.int64)
-            found.append((low[at], np.searchsorted(self.grams, values[at], "right"), first[at]))
-        return words, *(np.concatenate(x) for x in zip(*found))
+            low, high = np.searchsorted(self.grams, values), np.searchsorted(self.grams, values, "right")
+            at = np.flatnonzero(high > low)
+            found.append((first[at], low[at], high[at] - low[at]))
+        first, low, count = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(first, kind="stable")
+        first, low, count = first[order], low[order], count[order]
+        total = np.concatenate(([0], np.cumsum(count)))
+        near: dict[tuple[int, int], set[int]] = {}
+        begin = 0
+        while begin < len(first):  # stretches overlap by the reach of the longest item
+            end = max(int(np.searchsorted(total, total[begin] + MOST_PAIRS, "right")) - 1, begin + 1,
+                      int(np.searchsorted(first, first[begin] + self.reach)))
+            last = int(np.searchsorted(first, first[min(end, len(first)) - 1] + self.reach, "right"))
+            n = count[begin:last]
+            seed = np.arange(n.sum()) + np.repeat(low[begin:last] - (total[begin:last] - total[begin]), n)
+            at, item = np.repeat(first[begin:last], n), self.items[seed]
+            start, owner = at - self.places[seed], words.doc[at] * len(self.words) + item
+            order = np.lexsort((start, owner))
+            start, owner, item = start[order], owner[order], item[order]
+            other = np.arange(len(owner)) + self.needed[item] - 1
+            inside = np.minimum(other, len(owner) - 1)
+            enough = (other < len(owner)) & (owner[inside] == owner) & (start[inside] - start <= self.drift[item])
+            for key, word in zip(owner[enough].tolist(), start[enough].tolist()):
+                near.setdefault(divmod(key, len(self.words)), set()).add(word)
+            begin = end
+        return near
 
 
 def _blocks(items: DataFrame) -> Iterator[tuple[list, list[str]]]:
@@ -123,41 +148,25 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id"
     schema = "doc_id long, item_id long, score double, first_word long, n_words long"
     out = None
     for ids, texts in _blocks(items):
-        found = _in_block(source, ids, _Items(texts), least_score, schema)
+        found = _in_block(source, ids, _Items(texts, least_score), least_score, schema)
         out = found if out is None else out.unionByName(found)
     return spark.createDataFrame([], schema) if out is None else out
 
 
 def _in_block(source: DataFrame, ids: list, items: _Items, least_score: float, schema: str) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(items.grams), np.int64)
-        for batch in batches:
-            for run in runs(batch.column(0)):
-                _, low, _, _ = items.hits(run)
-                total += np.bincount(low, minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(items.grams[seen].view(np.int64)), pa.array(total[seen])], ["gram", "n"])
-
-    counts = source.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
-    items.keep_rarest(dict(zip(counts["gram"].to_pylist(), counts["n"].to_pylist())))
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, rows = batch.column(0), []
             for run in runs(batch.column(1)):
-                words, low, high, first = items.hits(run)
-                if not len(low):
-                    continue
+                words = spans(run, ALPHANUMERIC, fold=True)
                 begins = np.searchsorted(words.doc, np.arange(len(run) + 1))
-                near: dict[tuple[int, int], list[int]] = {}
-                for a, b, at in zip(low.tolist(), high.tolist(), first.tolist()):
-                    for k in range(a, b):
-                        near.setdefault((int(words.doc[at]), int(items.items[k])), []).append(at - int(items.places[k]))
-                for (doc, item), starts in near.items():
-                    best = (0.0, 0, 0)
-                    for low_at, high_at in _windows(sorted(starts), len(items.words[item]), int(begins[doc]), int(begins[doc + 1])):
-                        score, a, b = align(items.words[item], words.hash[low_at:high_at])
-                        best = max(best, (score, a + low_at - int(begins[doc]), b - a), key=lambda x: x[0])
+                for (doc, item), starts in items.candidates(words).items():
+                    best, own = (0.0, 0, 0), items.words[item]
+                    for low, high in _windows(sorted(starts), len(own), int(items.drift[item]), int(begins[doc]), int(begins[doc + 1])):
+                        if np.isin(own, words.hash[low:high]).sum() < items.equal[item]:
+                            continue
+                        score, a, b = align(own, words.hash[low:high])
+                        best = max(best, (score, a + low - int(begins[doc]), b - a), key=lambda x: x[0])
                     if best[0] >= least_score:
                         rows.append((keys[run.first + doc].as_py(), ids[item], *best))
             if rows:
@@ -168,9 +177,8 @@ def _in_block(source: DataFrame, ids: list, items: _Items, least_score: float, s
     return source.mapInArrow(search, schema)
 
 
-def _windows(starts: list[int], length: int, first: int, last: int) -> Iterator[tuple[int, int]]:
-    """Merged word ranges that could hold the item, with half its length to spare on each side."""
-    spare = length // 2 + 2
+def _windows(starts: list[int], length: int, spare: int, first: int, last: int) -> Iterator[tuple[int, int]]:
+    """Merged word ranges that could hold the item, with ``spare`` words more on each side."""
     low = high = None
     for start in starts:
         if low is not None and start - spare <= high:

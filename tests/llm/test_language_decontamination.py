@@ -50,6 +50,27 @@ def test_planted_items_are_found_and_clean_documents_are_not(spark):
     assert find_contamination(table, bench.limit(0)).count() == 0 == find_contamination(table.limit(0), bench).count()
 
 
+def test_no_edited_copy_is_missed(spark):
+    """Made-up items against the plain recurrence: changed, added and missing words, common words, short items."""
+    rng = random.Random(5)
+    common, rare = [f"c{i}" for i in range(12)], [f"r{i}" for i in range(4000)]
+    text = lambda n: [rng.choice(common if rng.random() < 0.5 else rare) for _ in range(n)]
+    items = [text(n) for n in (1, 2, 3, 5, 6, 9, 14, 20, 30, 45) for _ in range(3)]
+    docs = [text(40) for _ in range(20)] + items[-3:]
+    for item in items:
+        for step in (2, 3, 4, 5, 6):
+            changed = [f"new{i}" if i % step == step - 1 else w for i, w in enumerate(item)]
+            added = [x for i, w in enumerate(item) for x in ([w, f"new{i}"] if i % step == step - 1 else [w])]
+            missing = [w for i, w in enumerate(item) if i % step != step - 1]
+            docs += [text(15) + copy + text(15) for copy in (changed, added, missing)]
+    table = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "doc_id long, text string").repartition(4)
+    bench = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(items)], "item_id long, text string")
+    scores = {(i, k): smith_waterman(item, doc) for i, doc in enumerate(docs) for k, item in enumerate(items)}
+    for least in (0.6, 1.0):
+        got = {(r.doc_id, r.item_id): r.score for r in find_contamination(table, bench, least_score=least).collect()}
+        assert got == {pair: score for pair, score in scores.items() if score >= least}
+
+
 def test_held_out_languages(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
