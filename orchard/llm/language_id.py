@@ -21,7 +21,7 @@ from orchard.llm.textruns import mix
 
 FEATURES = 1 << 12
 GRAMS = (1, 2, 3)
-#: Labelled rows per language that the weights are fitted on.
+#: Distinct labelled texts per language that the weights are fitted on.
 ROWS_PER_LANGUAGE = 600
 RATE, SMOOTH, L1, L2 = 0.5, 1.0, 1e-4, 1e-4
 PASSES = 3
@@ -139,7 +139,8 @@ def fit_language_model(labelled: DataFrame, text: str = "text", lang: str = "lan
     seen = dict(rows.select("text").mapInArrow(frequencies, "feature long, docs long").groupBy("feature").agg(F.sum("docs")).collect())
     total = seen.get(-1, 0)
     idf = np.log((1 + total) / (1 + np.array([seen.get(i, 0) for i in range(FEATURES)]))) + 1
-    sizes = dict(rows.groupBy("lang").count().collect())
+    # The sample is drawn from distinct texts, so its share has to be one of distinct texts, too.
+    sizes = dict(rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02)).collect())
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], idf, np.zeros((FEATURES, 0)), 1.0)

@@ -82,3 +82,14 @@ def test_held_out_languages(spark, data_root):
     assert got[:3] == [("und", 0.0)] * 3 and got[4][0] == "de" and 0 < got[3][1] <= 1
     empty = fit_language_model(docs.filter("lang = 'none'"))
     assert {r.p.lang for r in docs.select(empty.predict("text").alias("p")).collect()} == {"und"}
+
+
+def test_language_of_mostly_copies_is_learned(spark):
+    """Two made-up languages with 20 texts each; the texts of one repeat 2000 times."""
+    rng = random.Random(8)
+    text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(8))
+    rows = [(lang, text(letters), copies) for lang, letters, copies in (("xa", "abcdef", 2000), ("xb", "uvwxyz", 1)) for _ in range(20)]
+    docs = spark.createDataFrame(rows, "lang string, text string, copies int").selectExpr("lang", "text", "explode(sequence(1, copies))")
+    model = fit_language_model(docs)
+    unseen = spark.createDataFrame([("xa", text("abcdef")), ("xb", text("uvwxyz"))], "lang string, text string")
+    assert all(r.lang == r.p.lang for r in unseen.select("lang", model.predict("text").alias("p")).collect())
