@@ -2,26 +2,29 @@
 
 One classifier sees only the text: which words occur, and coarse shares of symbols, capitals
 and repeated words.  The other sees only metadata such as source, language and length.  In
-each round either one labels the pool documents it is surest about, for the other to learn
-from.  Both are then calibrated on held-back labels and combined as independent evidence.
+each round either one labels the documents it is surest about, among all without a label,
+for the other to learn from.  Both are then calibrated on held-back labels and combined as
+independent evidence.
 
-The models are fitted on a bounded sample; every document is scored on its whole text.
+The labelled documents that the models are fitted on are a bounded sample; every document is
+scored on its whole text, in each round and at the end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from orchard.llm.textruns import ALPHANUMERIC, SPACED, byte_class, mix, runs, spans, word_hash
 
-#: Most labelled and most unlabelled documents that the models are fitted on.
-LABELLED_ROWS, POOL_ROWS = 6000, 3000
+#: Most labelled documents that the models are fitted on.
+LABELLED_ROWS = 6000
 ROUNDS, PER_ROUND, CONFIDENT = 3, 200, 0.95
 #: Features a model may use, and how significant a word's difference between classes must be.
 MOST_FEATURES, LEAST_Z = 300, 4.0
@@ -133,29 +136,102 @@ def _matrix(rows: list[np.ndarray], features: np.ndarray) -> np.ndarray:
     return out
 
 
-def co_train(text: list[np.ndarray], meta: list[np.ndarray], good: np.ndarray) -> tuple[View, View, float]:
-    """Fit both views; ``good`` is 1, 0, or -1 for pool rows.  Returns them and the prior log-odds."""
-    order = np.random.default_rng(0).permutation(np.flatnonzero(good >= 0))
+def _scorer(text_view: View, meta_view: View) -> Callable[[pa.Array, pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function of texts and metadata features that gives either view's log-odds of being good."""
+    features, weights, text_base = text_view.table()
+    names, meta_weights, meta_base = meta_view.table()
+    by_name = dict(zip(names.tolist(), meta_weights.tolist()))
+
+    def evidence(n: int, docs: np.ndarray, found: np.ndarray) -> np.ndarray:
+        known, at = _known(features, found)
+        return np.bincount(docs[known], weights=weights[at], minlength=n)
+
+    def score(texts: pa.Array, metas: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        by_text = np.concatenate([evidence(*run) for run in _text_features(texts)] or [np.zeros(0)]) + text_base
+        hashes, place = np.unique(np.array([x or "" for x in metas.flatten().to_pylist()], object), return_inverse=True)
+        found = np.array([by_name.get(h, 0.0) for h in word_hash(hashes.tolist()).view(np.int64).tolist()])
+        by_meta = found[place].reshape(len(metas), -1).sum(axis=1) + meta_base if len(hashes) else np.full(len(metas), meta_base)
+        return by_text, by_meta
+    return score
+
+
+def _surest(pool: DataFrame, views: list[View], used: set[int]) -> list[tuple[int, int, int, np.ndarray, np.ndarray]]:
+    """(view, label, key, text features, metadata features) of the documents either view is surest about.
+
+    ``pool`` has ``_key``, ``_text`` and ``_meta``; equal documents share a key and count once.
+    """
+    score, taken, least = _scorer(*views), np.array(sorted(used), np.int64), np.log(CONFIDENT / (1 - CONFIDENT))
+    kinds = [(view, label) for view in (0, 1) for label in (1, 0)]
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top = [(np.zeros(0, np.int64), np.zeros(0))] * len(kinds)
+        for batch in batches:
+            keys, odds = batch.column(0).to_numpy(), score(batch.column(1), batch.column(2))
+            free = ~np.isin(keys, taken)
+            for kind, (view, label) in enumerate(kinds):
+                sure = odds[view] if label else -odds[view]
+                at = free & (sure >= least)
+                key, once = np.unique(np.concatenate((top[kind][0], keys[at])), return_index=True)
+                sure = np.concatenate((top[kind][1], sure[at]))[once]
+                first = np.lexsort((key, -sure))[:PER_ROUND]
+                top[kind] = key[first], sure[first]
+        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.arange(len(kinds)), [len(k) for k, _ in top])),
+                                          *(pa.array(np.concatenate(column)) for column in zip(*top))], ["kind", "key", "sure"])
+
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("sure"), "key"))
+    chosen = (pool.select("_key", "_text", "_meta").mapInArrow(best, "kind long, key long, sure double")
+              .groupBy("kind", "key").agg(F.max("sure").alias("sure"))
+              .withColumn("place", place).filter(F.col("place") <= PER_ROUND).orderBy("kind", "place").collect())
+    if not chosen:
+        return []
+
+    def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            keys = batch.column(0).to_pylist()
+            fresh = [i for i, key in enumerate(keys) if key not in seen and not seen.add(key)]
+            if fresh:
+                yield batch.take(pa.array(fresh))
+
+    rows = (pool.select("_key", "_text", "_meta").filter(F.col("_key").isin(sorted({r.key for r in chosen})))
+            .mapInArrow(once, "_key long, _text string, _meta array<string>")
+            .select("_key", _feature_lists("_text").alias("text"), "_meta").dropDuplicates(["_key"]).toArrow())
+    features = dict(zip(rows["_key"].to_pylist(), zip(_text_rows(rows["text"]), _meta_rows(rows["_meta"]))))
+    return [(*kinds[r.kind], r.key, *features[r.key]) for r in chosen]
+
+
+def _text_rows(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.asarray(v.values) for v in column]
+
+
+def _meta_rows(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.unique(word_hash(v.as_py()).view(np.int64)) for v in column]
+
+
+def co_train(text: list[np.ndarray], meta: list[np.ndarray], good: np.ndarray, surest: Callable) -> tuple[View, View, float]:
+    """Fit both views to labelled rows; ``good`` is 1 or 0.  Returns them and the prior log-odds.
+
+    ``surest`` takes the views and the keys already used, and answers like ``_surest``.
+    """
+    order = np.random.default_rng(0).permutation(len(good))
     held, own = order[:len(order) // 5], order[len(order) // 5:]
-    sides = [(text, LEAST_Z, {i: good[i] for i in own}), (meta, 0.0, {i: good[i] for i in own})]
-    pool = set(np.flatnonzero(good < 0).tolist())
     pick = lambda rows, at: [rows[i] for i in at]
+    sides = [(rows, z, pick(rows, own), good[own].tolist()) for rows, z in ((text, LEAST_Z), (meta, 0.0))]
+    used: set[int] = set()
     for turn in range(ROUNDS + 1):
-        views = [View.fit(pick(rows, known), np.array([*known.values()], float), z) for rows, z, known in sides]
-        for view, (rows, _, _) in zip(views, sides):
+        views = [View.fit(known, np.array(labels, float), z) for _, z, known, labels in sides]
+        for view, (rows, *_) in zip(views, sides):
             if len(set(good[held])) == 2:
                 view.calibrate(pick(rows, held), good[held].astype(float))
-        if turn == ROUNDS or not pool:
+        found = surest(views, used) if turn < ROUNDS else []
+        if not found:
             break
-        free = np.array(sorted(pool))
-        for k, view in enumerate(views):
-            p = _sigmoid(view.raw(pick(sides[k][0], free)) * view.slope + view.shift)
-            for label, sure in ((1, p), (0, 1 - p)):
-                best = np.argsort(-sure, kind="stable")[:PER_ROUND]
-                chosen = free[best[sure[best] >= CONFIDENT]].tolist()
-                sides[1 - k][2].update((i, label) for i in chosen if i in pool)
-                pool.difference_update(chosen)
-    share = np.clip(good[good >= 0].mean(), 0.01, 0.99)
+        for view, label, key, *features in found:
+            if key not in used:
+                used.add(key)
+                sides[1 - view][2].append(features[1 - view])
+                sides[1 - view][3].append(label)
+    share = np.clip(good.mean(), 0.01, 0.99)
     return *views, float(np.log(share / (1 - share)))
 
 
@@ -171,34 +247,21 @@ def score_quality(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     known = (labels.select(F.col(id).cast("long").alias("_id"), F.col(good).cast("boolean").cast("int").alias("_good"))
              .filter("_id is not null and _good is not null").groupBy("_id").agg(F.min("_good").alias("_good"))
              .orderBy(F.xxhash64("_id"), "_id").limit(LABELLED_ROWS))
-    share = min(1.0, POOL_ROWS / max(docs.count(), 1))
     described = docs.withColumn("_meta", metadata_features(docs, metadata))
-    drawn = F.pmod(F.xxhash64(F.col(id), F.lit("pool")), F.lit(1 << 20)) < int(share * (1 << 20))
-    sample = (described.select(F.col(id).cast("long").alias("_id"), F.col(text).alias("_text"), "_meta", drawn.alias("_drawn"))
-              .join(F.broadcast(known), "_id", "left").filter("_good is not null or _drawn")
-              .select(F.coalesce("_good", F.lit(-1)).alias("good"), _feature_lists("_text").alias("text"), "_meta").toArrow())
+    slim = described.select(F.col(id).cast("long").alias("_id"), F.col(text).alias("_text"), "_meta")
+    sample = slim.join(F.broadcast(known), "_id").select(F.col("_good").alias("good"), _feature_lists("_text").alias("text"), "_meta").toArrow()
     labelled = np.array(sample["good"].to_pylist(), np.int64)
     new = ("text_score", "metadata_score", "score")
     if not {0, 1} <= set(labelled.tolist()):
         return docs.drop(*new).withColumns({name: F.lit(1.0) for name in new})
-    values = lambda column: [np.asarray(v.values) for v in column]
-    metas = [np.unique(word_hash(v.as_py())).view(np.int64) for v in sample["_meta"]]
-    text_view, meta_view, prior = co_train(values(sample["text"]), [np.sort(m) for m in metas], labelled)
-
-    features, weights, text_base = text_view.table()
-    names, meta_weights, meta_base = meta_view.table()
-    by_name = dict(zip(names.tolist(), meta_weights.tolist()))
-
-    def evidence(n: int, docs: np.ndarray, found: np.ndarray) -> np.ndarray:
-        known, at = _known(features, found)
-        return np.bincount(docs[known], weights=weights[at], minlength=n)
+    pool = slim.join(F.broadcast(known), "_id", "left_anti").withColumn("_key", F.xxhash64("_text", "_meta"))
+    text_view, meta_view, prior = co_train(_text_rows(sample["text"]), _meta_rows(sample["_meta"]), labelled,
+                                           lambda views, used: _surest(pool, views, used))
+    log_odds = _scorer(text_view, meta_view)
 
     @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in new]))
     def score(texts: pa.Array, metas: pa.Array) -> pa.Array:
-        by_text = np.concatenate([evidence(*run) for run in _text_features(texts)] or [np.zeros(0)]) + text_base
-        hashes, place = np.unique(np.array([x or "" for x in metas.flatten().to_pylist()], object), return_inverse=True)
-        found = np.array([by_name.get(h, 0.0) for h in word_hash(hashes.tolist()).view(np.int64).tolist()])
-        by_meta = found[place].reshape(len(metas), -1).sum(axis=1) + meta_base if len(hashes) else np.full(len(metas), meta_base)
+        by_text, by_meta = log_odds(texts, metas)
         return pa.StructArray.from_arrays([pa.array(_sigmoid(z)) for z in (by_text, by_meta, by_text + by_meta - prior)], list(new))
 
     scored = described.drop(*new).withColumn("_scores", score.asNondeterministic()(F.col(text), F.col("_meta")))
