@@ -244,9 +244,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     not of both kinds there is nothing to tell apart and every score is 1.  A null text
     counts as empty.  Columns already named like the new ones are replaced.
     """
+    present = docs.select(F.col(id).cast("long").alias("_id")).distinct()
     known = (labels.select(F.col(id).cast("long").alias("_id"), F.col(good).cast("boolean").cast("int").alias("_good"))
              .filter("_id is not null and _good is not null").groupBy("_id").agg(F.min("_good").alias("_good"))
-             .orderBy(F.xxhash64("_id"), "_id").limit(LABELLED_ROWS))
+             .join(present, "_id", "left_semi").orderBy(F.xxhash64("_id"), "_id").limit(LABELLED_ROWS))
+    known = docs.sparkSession.createDataFrame(known.toArrow(), known.schema)
     described = docs.withColumn("_meta", metadata_features(docs, metadata))
     slim = described.select(F.col(id).cast("long").alias("_id"), F.col(text).alias("_text"), "_meta")
     sample = slim.join(F.broadcast(known), "_id").select(F.col("_good").alias("good"), _feature_lists("_text").alias("text"), "_meta").toArrow()
