@@ -13,8 +13,8 @@ from orchard.llm import decontamination, near_duplicates, packing, quality_class
 from orchard.llm.queries import good_labels, tokenizer_path
 from orchard.sources.tables import read_table, staged
 
-#: A shorter match, such as a one-word answer, does not show that a document holds the benchmark.
-LEAST_LEAK_WORDS = 8
+#: Items with fewer words must occur whole and unchanged, as any text may resemble them.
+EDITABLE_WORDS = 8
 
 
 def _columns(docs: DataFrame) -> list[Column]:
@@ -54,13 +54,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item, unless it is a phrase that any text may have.
+    """Drop documents that contain a benchmark item, edited or, if it is short, word for word.
 
+    A single word, such as the answer "yes", does not show that a document holds the benchmark.
     Documents are told apart by their text's hash, so missing and repeated ids play no role.
     """
     key = F.xxhash64("text")
-    leaks = decontamination.find_contamination(docs.select(key.alias("key"), "text"), read_table(spark, data_dir, "benchmark"), id="key")
-    leaked = leaks.filter(F.col("n_words") >= LEAST_LEAK_WORDS).select(F.col("doc_id").alias("_leaked")).distinct()
+    keyed, items = docs.select(key.alias("key"), "text"), read_table(spark, data_dir, "benchmark")
+    n_words = F.size(F.filter(F.split("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), lambda word: word != ""))
+    edited = decontamination.find_contamination(keyed, items.filter(n_words >= EDITABLE_WORDS), id="key")
+    whole = decontamination.find_contamination(keyed, items.filter((n_words > 1) & (n_words < EDITABLE_WORDS)), id="key", least_score=1.0)
+    leaked = edited.unionByName(whole).select(F.col("doc_id").alias("_leaked")).distinct()
     return docs.join(leaked, key == F.col("_leaked"), "left_anti")
 
 

@@ -63,3 +63,13 @@ def test_stages_take_an_empty_table(spark, folder):
 def test_whole_run_packs_what_every_stage_keeps(spark, folder):
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {1, 3, None, 7, 11}
+
+
+def test_short_items_leak_only_word_for_word(spark, tmp_path):
+    items = [(1, "Who wrote it, and when?"), (2, "yes"), (3, words(20, 9))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    shortened = " ".join(items[2][1].split()[1:8])
+    rows = [row(1, words(21) + " who wrote it and when " + words(22)), row(2, "yes " + words(23) + " who wrote it and why"),
+            row(3, words(24) + " " + shortened)]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    assert [r.doc_id for r in kept.collect()] == [2]
