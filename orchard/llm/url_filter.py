@@ -67,7 +67,7 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[tuple[str, str,
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``score``.
 
     ``verdict`` is ``allow`` or ``block``: the longest fitting rule's, else the models'.
-    ``score`` is the log-likelihood difference per character less the threshold; without
+    ``score`` is the whole URL's log-likelihood difference per character less the threshold; without
     decided URLs to learn from it is 0, which allows.  Digits count as one character in the
     models.  Columns already named like the new ones are replaced.
     """
@@ -76,7 +76,8 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[tuple[str, str,
     host, path = url_parts(F.col("_url"))
     source = source.withColumn("host", host).withColumn("path", path)
     source = source.withColumn("_choice", matching_rule(F.col("host"), F.col("path"), rules))
-    shape = F.regexp_replace(F.translate(F.concat("host", "path"), _CAPITALS + "123456789", _SMALL + "0" * 9), r"[^a-z0./_-]", "?")
+    shape = F.translate(F.coalesce("_url", F.lit("")), _CAPITALS + "123456789", _SMALL + "0" * 9)
+    shape = F.regexp_replace(shape, r"[^a-z0./_?#=&:%+-]", "*")
     source = source.withColumn("_shape", F.concat(F.lit("^" * CONTEXT), shape, F.lit("$")))
 
     shapes = staged(source.groupBy("_shape").agg(*(F.count(F.when(F.col("_choice.verdict") == v, 1)).alias(n)

@@ -62,3 +62,11 @@ def test_urls_equal_plain_rules_and_models_separate_the_rest(spark):
     verdicts = {r.url: r.verdict for r in got}
     assert [verdicts[u] for u in unseen] == ["allow", "block"]
     assert judge_urls(pages.limit(0)).count() == 0
+
+
+def test_models_see_query_fragment_and_urls_without_a_scheme(spark):
+    urls = [f"http://site.com/page?topic=news{i}" for i in range(60)] + [f"http://site.net/es/page?buy=pills{i}" for i in range(60)]
+    unseen = {f"{start}{mark}{end}": verdict for start in ("http://place.org/page", "place.org/page") for mark in "?#"
+              for end, verdict in (("topic=news5", "allow"), ("buy=pills5", "block"))}
+    pages = spark.createDataFrame([(u,) for u in [*urls, *unseen]], "url string")
+    assert {r.url: r.verdict for r in judge_urls(pages).collect() if r.url in unseen} == unseen
