@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.llm.textruns import ALPHANUMERIC, Spans, ngrams, runs, spans
@@ -60,14 +60,15 @@ class _Items:
     are equal.  No more than 2 * (1 - least) * length words can be added or missing.
     """
 
-    def __init__(self, texts: list[str], least: float) -> None:
+    def __init__(self, texts: list[str], least: np.ndarray) -> None:
         self.words: list[np.ndarray] = []
+        self.least = least
         grams, items, places = [], [], []
         for run in runs(pa.array(texts, pa.string())):
             found = spans(run, ALPHANUMERIC, fold=True)
             begins = np.searchsorted(found.doc, np.arange(len(run) + 1))
             self.words += [found.hash[a:b] for a, b in zip(begins[:-1], begins[1:])]
-            in_pairs = self._pairs_kept(np.diff(begins), least) > 0
+            in_pairs = self._pairs_kept(np.diff(begins), least[run.first:run.first + len(run)]) > 0
             for n in (1, 2):
                 values, first = ngrams(found, n)
                 keep = in_pairs[found.doc[first]] == (n == 2)
@@ -82,11 +83,11 @@ class _Items:
         length = np.array([len(w) for w in self.words], np.int64)
         pairs, self.equal = self._pairs_kept(length, least), np.maximum(np.ceil(least * length - 1e-9).astype(np.int64), 1)
         self.needed = np.where(pairs > 0, pairs, self.equal)
-        self.drift = np.floor(2 * max(1 - least, 0) * length + 1e-9).astype(np.int64)
+        self.drift = np.floor(2 * np.maximum(1 - least, 0) * length + 1e-9).astype(np.int64)
         self.reach = int((length + self.drift).max(initial=0))
 
     @staticmethod
-    def _pairs_kept(length: np.ndarray, least: float) -> np.ndarray:
+    def _pairs_kept(length: np.ndarray, least: np.ndarray) -> np.ndarray:
         return np.ceil((2 * least - 1) * length - 1 - 1e-9).astype(np.int64)
 
     def candidates(self, words: Spans) -> dict[tuple[int, int], set[int]]:
@@ -122,38 +123,39 @@ class _Items:
         return near
 
 
-def _blocks(items: DataFrame) -> Iterator[tuple[list, list[str]]]:
-    """(ids, texts) per block, read one after another."""
+def _blocks(items: DataFrame) -> Iterator[tuple[list, _Items]]:
+    """The ids and the items of each block, read one after another."""
     sized = items.withColumn("bytes", F.octet_length("text").cast("long"))
     total = sized.agg(F.sum("bytes")).first()[0] or 0
     parts = max(1, -(-2 * total // BLOCK_BYTES))
     for part in range(parts):
         rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).toArrow()
         if len(rows):
-            yield rows["id"].to_pylist(), rows["text"].to_pylist()
+            yield rows["id"].to_pylist(), _Items(rows["text"].to_pylist(), rows["least"].to_numpy())
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text",
-                       item_id: str = "item_id", item_text: str = "text", least_score: float = 0.6) -> DataFrame:
+                       item_id: str = "item_id", item_text: str = "text", least_score: float | Column = 0.6) -> DataFrame:
     """(doc_id, item_id, score, first_word, n_words) per document and item it contains.
 
     ``score`` is the alignment's share of a perfect copy's score; pairs below ``least_score``
-    are left out.  ``first_word`` and ``n_words`` say where in the document.  Words are runs
+    are left out; as a column of ``benchmark`` it can differ by item.  ``first_word`` and ``n_words`` say where in the document.  Words are runs
     of letters, digits and characters beyond ASCII, A-Z as a-z.  Null and empty texts match
     nothing.  Rows that repeat give repeated results.
     """
     spark: SparkSession = docs.sparkSession
     source = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).filter("text is not null")
-    items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text")).filter("text is not null")
+    items = benchmark.select(F.col(item_id).cast("long").alias("id"), F.col(item_text).alias("text"),
+                             (least_score if isinstance(least_score, Column) else F.lit(least_score)).cast("double").alias("least")).filter("text is not null")
     schema = "doc_id long, item_id long, score double, first_word long, n_words long"
     out = None
-    for ids, texts in _blocks(items):
-        found = _in_block(source, ids, _Items(texts, least_score), least_score, schema)
+    for ids, block in _blocks(items):
+        found = _in_block(source, ids, block, schema)
         out = found if out is None else out.unionByName(found)
     return spark.createDataFrame([], schema) if out is None else out
 
 
-def _in_block(source: DataFrame, ids: list, items: _Items, least_score: float, schema: str) -> DataFrame:
+def _in_block(source: DataFrame, ids: list, items: _Items, schema: str) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, rows = batch.column(0), []
@@ -167,7 +169,7 @@ def _in_block(source: DataFrame, ids: list, items: _Items, least_score: float, s
                             continue
                         score, a, b = align(own, words.hash[low:high])
                         best = max(best, (score, a + low - int(begins[doc]), b - a), key=lambda x: x[0])
-                    if best[0] >= least_score:
+                    if best[0] >= items.least[item]:
                         rows.append((keys[run.first + doc].as_py(), ids[item], *best))
             if rows:
                 yield pa.RecordBatch.from_arrays(
