@@ -138,10 +138,11 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, n: int,
     """The pairs (a, b) of ids that really reach the threshold."""
     side = lambda name: sketches.select(F.col("id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                                         F.col("bands").alias(f"bands_{name}"))
-    likely = (pairs.join(side("a"), "a").join(side("b"), "b")
-              .withColumn("equal", _equal_registers("bands_a", "bands_b"))
-              .filter(estimated_similarity(F.col("equal"), F.col("n_a"), F.col("n_b")) >= percent / 100 - ESTIMATE_MARGIN)
-              .select("a", "b"))
+    # Written, so that sketches and texts are never compared by two sets of Python workers in one task.
+    likely = staged(pairs.join(side("a"), "a").join(side("b"), "b")
+                    .withColumn("equal", _equal_registers("bands_a", "bands_b"))
+                    .filter(estimated_similarity(F.col("equal"), F.col("n_a"), F.col("n_b")) >= percent / 100 - ESTIMATE_MARGIN)
+                    .select("a", "b"), "likely")
     return (likely.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
             .filter(_confirmer(n, percent)("text_a", "text_b")).select("a", "b"))
