@@ -51,8 +51,8 @@ def _text_features(texts: pa.Array):
         yield len(run), np.concatenate(docs), np.concatenate(features)
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _feature_lists(texts: pa.Array) -> pa.Array:
+def _features(texts: pa.Array) -> pa.Array:
+    """The text features of each document as a list."""
     out = []
     for n, docs, features in _text_features(texts):
         order = np.argsort(docs, kind="stable")
@@ -60,6 +60,9 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.int64()))
 
 
+_feature_lists = F.arrow_udf(_features, ArrayType(LongType()))
+
+
 def metadata_features(docs: DataFrame, columns: tuple[str, ...]) -> Column:
     """Each column as a ``name=value`` string; numbers count by their power of two."""
     kinds, parts = dict(docs.dtypes), []
@@ -191,11 +194,11 @@ def _surest(pool: DataFrame, views: list[View], used: set[int]) -> list[tuple[in
             keys = batch.column(0).to_pylist()
             fresh = [i for i, key in enumerate(keys) if key not in seen and not seen.add(key)]
             if fresh:
-                yield batch.take(pa.array(fresh))
+                found = batch.take(pa.array(fresh))
+                yield pa.RecordBatch.from_arrays([found.column(0), _features(found.column(1)), found.column(2)], ["_key", "text", "_meta"])
 
     rows = (pool.select("_key", "_text", "_meta").filter(F.col("_key").isin(sorted({r.key for r in chosen})))
-            .mapInArrow(once, "_key long, _text string, _meta array<string>")
-            .select("_key", _feature_lists("_text").alias("text"), "_meta").dropDuplicates(["_key"]).toArrow())
+            .mapInArrow(once, "_key long, text array<long>, _meta array<string>").dropDuplicates(["_key"]).toArrow())
     features = dict(zip(rows["_key"].to_pylist(), zip(_text_rows(rows["text"]), _meta_rows(rows["_meta"]))))
     return [(*kinds[r.kind], r.key, *features[r.key]) for r in chosen]
 
