@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 #: Cost per token, in units of one attended token: six times the width of a small model.
 LINEAR = 6 * 768
-BLOCK_TOKENS = 1 << 22
+BLOCK_TOKENS = 1 << 20
 
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
