@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orchard.llm import (decontamination, language_id, license_scan, near_duplicates, packing, quality_classifier, quality_rules,
-                         sharding, url_filter, warc)
+from orchard.llm import (decontamination, fill_in_middle, language_id, license_scan, near_duplicates, packing, quality_classifier, quality_rules,
+                         sharding, toxicity, url_filter, warc)
 from orchard.sources.tables import read_table
 
 SHARD_BYTES = 32 << 20
@@ -91,3 +91,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.fit_language_model(docs.filter(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), model.predict("text").alias("p"))
             .select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score"))
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rewritten for fill-in-the-middle training: its cuts, and digests of the output and of the text rebuilt from it."""
+    found = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    output, form = F.col("fim.output"), F.col("fim.form")
+    return found.select("doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars", F.sha2(output, 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restore(output, form), 256).alias("restored_sha256"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; labels of a quarter of the ids are never learned from.
+
+    ``toxic`` applies the threshold calibrated for the document's language, ``predicted`` a common one.
+    """
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(4)) == 2
+    model = toxicity.fit_toxicity(docs.filter(~held_out), labels.filter(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"), "lang")
+            .select("doc_id", "held_out", "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+                    model.is_toxic("score", "lang").alias("toxic")))
