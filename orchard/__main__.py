@@ -9,13 +9,20 @@
     python -m orchard ingest-logs --source DIR --state DIR --updates DIR --out PATH [--interval "1 minute"]
     python -m orchard status-counts --source DIR --state DIR --updates DIR --out PATH [--interval "1 minute"]
     python -m orchard trending --source DIR --state DIR --updates DIR --out PATH [--lateness "15 minutes"]
+    python -m orchard viewing-sessions --source DIR --state DIR --updates DIR --out PATH [--interval "1 minute"]
+    python -m orchard channel-sales --source DIR --state DIR --updates DIR --out PATH
+    python -m orchard hashtag-leaders --source DIR --state DIR --updates DIR --range START END [--range ...] --out PATH
+    python -m orchard update-similarities --ratings PATH --saved DIR --out PATH
+    python -m orchard search-questions --index DIR [--data DIR] --search TEXT [TEXT ...] --out PATH
     python -m orchard list
 
 ``JOB`` is ``<module>.<function>`` under ``orchard.plans`` (for example
 ``telemetry.device_kpi_report``).  No master is set here, so ``spark-submit`` (or the
 cluster's defaults) decides where the job runs; the checkpoint folder comes from
 ``spark.checkpoint.dir``.  ``--pairs`` names a saved result of ``similarity.item_similarity_table``,
-which answers without the ratings.  Without ``--user-id`` every user gets recommendations.
+which answers without the ratings.  ``update-similarities`` starts the saved table if the folder is
+new and otherwise adds the ratings to it, reporting the pairs they change.  ``search-questions`` first
+indexes the dump of ``--data``, if given.  Without ``--user-id`` every user gets recommendations.
 The stream jobs keep their place in ``--state`` and their
 results per batch in ``--updates``, so the same command later carries on with new files;
 with ``--interval`` they run until stopped.
@@ -29,10 +36,15 @@ import inspect
 import pkgutil
 
 import orchard.plans
-from orchard.plans import ml, similarity, streams, telemetry
+from orchard.operators.text_search import search_index
+from orchard.plans import ml, posts, similarity, streams, telemetry
 from orchard.session import build_session
 from orchard.sources.tables import read_table
+from orchard.streaming.leaders import follow_summaries, leaders
 from orchard.streaming.log_ingest import ingest_logs
+from orchard.streaming.viewing import follow_sales, follow_sessions
+
+STREAMS = ("status-counts", "trending", "ingest-logs", "viewing-sessions", "channel-sales", "hashtag-leaders")
 
 
 def _jobs() -> dict[str, object]:
@@ -77,15 +89,24 @@ def main(argv: list[str] | None = None) -> None:
         job = sub.add_parser(name)
         job.add_argument("--data", required=True)
         job.add_argument(folder, required=True)
-    for stream in (sub.add_parser("status-counts"), sub.add_parser("trending"), sub.add_parser("ingest-logs")):
+    update = sub.add_parser("update-similarities")
+    update.add_argument("--ratings", required=True)
+    update.add_argument("--saved", required=True)
+    search = sub.add_parser("search-questions")
+    search.add_argument("--index", required=True)
+    search.add_argument("--data")
+    search.add_argument("--search", nargs="+", required=True)
+    search.add_argument("--k", type=int, default=10)
+    for stream in map(sub.add_parser, STREAMS):
         for folder in ("--source", "--state", "--updates"):
             stream.add_argument(folder, required=True)
         stream.add_argument("--interval")
     sub.choices["status-counts"].add_argument("--source-format", default="text", choices=["text", "parquet"])
     sub.choices["trending"].add_argument("--lateness", default="15 minutes")
-    for command in ("recommend", "tune-recommender", "channel-audience", "status-counts", "trending", "ingest-logs"):
+    for command in ("recommend", "tune-recommender", "channel-audience", *STREAMS, "update-similarities", "search-questions"):
         sub.choices[command].add_argument("--out", required=True)
         sub.choices[command].add_argument("--format", default="parquet")
+    sub.choices["hashtag-leaders"].add_argument("--range", nargs=2, action="append", required=True, metavar=("START", "END"))
     args = parser.parse_args(argv)
 
     jobs = _jobs()
@@ -104,6 +125,18 @@ def main(argv: list[str] | None = None) -> None:
         df = telemetry.load_channel_audience(read_table(spark, args.data, "box_lines"), args.tables)
     elif args.command == "ingest-logs":
         df = ingest_logs(spark, args.source, args.state, args.updates, args.interval)
+    elif args.command == "viewing-sessions":
+        df = follow_sessions(spark, args.source, args.state, args.updates, interval=args.interval)
+    elif args.command == "channel-sales":
+        df = follow_sales(spark, args.source, args.state, args.updates, interval=args.interval)
+    elif args.command == "hashtag-leaders":
+        df = leaders(follow_summaries(spark, args.source, args.state, args.updates, interval=args.interval), [tuple(r) for r in args.range])
+    elif args.command == "update-similarities":
+        df = similarity.refresh_saved(spark, args.ratings, args.saved)
+    elif args.command == "search-questions":
+        if args.data:
+            posts.index_questions(spark, args.data, args.index)
+        df = search_index(spark, args.index, args.search, args.k)
     elif args.command == "similar-items" and args.pairs:
         df = similarity.saved_similar_items(spark, args.data, args.pairs, args.item_id, score_above=args.score_above,
                                             pairs_above=args.pairs_above, k=args.k)

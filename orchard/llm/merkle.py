@@ -113,7 +113,7 @@ def write_manifest(rows: DataFrame, folder: str, leaf: str = "leaf", group: str
     groups = global_positions(roots, [F.asc("tree")]).select(F.lit("").alias("tree"), (F.col("pos") - 1).alias("place"),
                                                              F.col("_total").alias("total"), "digest", F.struct("tree").alias("row"))
     root, group_levels = _write_tree(groups, f"{folder}/groups")
-    write_table(root.select(F.col("digest").alias("root"), F.lit(levels).alias("levels"), F.lit(group_levels).alias("group_levels")).coalesce(1),
+    write_table(root.select("tree", F.col("digest").alias("root"), F.lit(levels).alias("levels"), F.lit(group_levels).alias("group_levels")).coalesce(1),
                 f"{folder}/root")
 
 
@@ -126,7 +126,7 @@ def read_proofs(spark: SparkSession, folder: str) -> DataFrame:
     summary = found.first()
     levels, group_levels = (summary.levels, summary.group_levels) if summary else (1, 1)
     nothing = F.array().cast("array<struct<before: string, after: string>>")
-    groups = _prove(spark, f"{folder}/groups", group_levels, found.select(F.lit("").alias("tree"), nothing.alias("proof"), "root"))
+    groups = _prove(spark, f"{folder}/groups", group_levels, found.select("tree", nothing.alias("proof"), "root"))
     roots = groups.select("row.tree", "proof", F.struct(F.col("digest").alias("subroot"), "root").alias("root"))
     return _prove(spark, f"{folder}/rows", levels, staged(roots, "group-proofs")).select("row.*", "root.subroot", "root.root", "proof")
 

@@ -34,7 +34,8 @@ def co_rated_pairs(ratings: DataFrame) -> DataFrame:
     return a.hint("merge").join(b, "user_id").filter(F.col("item1") < F.col("item2"))
 
 
-def _cosine(sxy: F.Column, sxx: F.Column, syy: F.Column) -> F.Column:
+def cosine(sxy: F.Column, sxx: F.Column, syy: F.Column) -> F.Column:
+    """The cosine from its three sums, null where a rating vector has no length."""
     denom = F.sqrt(sxx) * F.sqrt(syy)
     return F.when(denom != 0, sxy / denom)
 
@@ -44,19 +45,19 @@ def _pair_sums(x: F.Column, y: F.Column):
             F.count(F.lit(1)).alias("num_pairs"))
 
 
+def item_pair_sums(one: DataFrame) -> DataFrame:
+    """``(item1, item2, sxy, sxx, syy, num_pairs)`` over co-raters; expects one rating per user and item."""
+    pairs = co_rated_pairs(one.select("user_id", "item_id", F.col("rating").cast("bigint").alias("rating")))
+    return pairs.groupBy("item1", "item2").agg(*_pair_sums(F.col("rating1"), F.col("rating2")))
+
+
 def item_cosine_similarity(ratings: DataFrame, dedupe: bool = True) -> DataFrame:
     """``(item1, item2, score, num_pairs)`` for every item pair with at least one co-rater.
 
     With ``dedupe`` the latest rating per user and item is kept first.
     """
-    one = latest_ratings(ratings) if dedupe else ratings
-    pairs = co_rated_pairs(one.select("user_id", "item_id", F.col("rating").cast("bigint").alias("rating")))
-    return (pairs.groupBy("item1", "item2")
-            .agg(*_pair_sums(F.col("rating1"), F.col("rating2")))
-            .select("item1", "item2",
-                    _cosine(F.col("sxy").cast("double"), F.col("sxx").cast("double"),
-                            F.col("syy").cast("double")).alias("score"),
-                    "num_pairs"))
+    sums = item_pair_sums(latest_ratings(ratings) if dedupe else ratings)
+    return sums.select("item1", "item2", cosine(*(F.col(name).cast("double") for name in ("sxy", "sxx", "syy"))).alias("score"), "num_pairs")
 
 
 def save_similarities(sims: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -92,7 +93,7 @@ def item_matches(ratings: DataFrame, item_id: int, dedupe: bool = True) -> DataF
     return (raters.join(others, "user_id")
             .groupBy("other_id").agg(*_pair_sums(F.col("x"), F.col("y")))
             .select("other_id",
-                    _cosine(F.col("sxy").cast("double"), F.col("sxx").cast("double"),
+                    cosine(F.col("sxy").cast("double"), F.col("sxx").cast("double"),
                             F.col("syy").cast("double")).alias("score"),
                     "num_pairs"))
 
@@ -155,7 +156,7 @@ def item_matches_among(ratings: DataFrame, query_items: DataFrame, dedupe: bool
             .filter(F.col("other_id") != F.col("query_id"))
             .groupBy("query_id", "other_id").agg(*_pair_sums(F.col("x"), F.col("y")))
             .select("query_id", "other_id",
-                    _cosine(F.col("sxy").cast("double"), F.col("sxx").cast("double"),
+                    cosine(F.col("sxy").cast("double"), F.col("sxx").cast("double"),
                             F.col("syy").cast("double")).alias("score"),
                     "num_pairs"))
 

@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orchard.operators import posts as ops
+from orchard.operators.text_search import search_index, write_index
 from orchard.plans._io import kpi_report, table, written
+from orchard.session import staging_path
 from orchard.sources.posts import POST_ATTRIBUTES
 from orchard.sources.posts import parse_posts as parse_lines
 
 
+SEARCHES = ["spark join", "compress HIVE output", "tune a slow kafka job"]
+
+
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lines(table(spark, data_dir, "post_lines"))
 
@@ -57,6 +62,19 @@ def tag_answer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.tag_answer_report(written(_posts(spark, data_dir).select(*wanted), "posts"))
 
 
+def index_questions(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Write a word index of all questions to ``folder``; ``search_index`` answers from it."""
+    asked = _posts(spark, data_dir).filter("post_type_id = 1 and id is not null")
+    write_index(asked.select("id", "title", "body"), folder)
+
+
+def question_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the questions and list the ten most relevant ones for each of a few searches."""
+    folder = staging_path(spark, "question-index")
+    index_questions(spark, data_dir, folder)
+    return search_index(spark, folder, SEARCHES, k=10)
+
+
 def posts_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the dump once, then compute and write every KPI.
 
@@ -141,3 +159,26 @@ SELECT tag, count(*) AS n_questions, count(answers.id) AS n_answered,
        median((epoch_us(answered) - epoch_us(asked)) / 3600000000) AS median_wait_hours
 FROM tagged JOIN asked USING (id) LEFT JOIN answers USING (id) WHERE tag <> '' GROUP BY tag
 """
+
+QUESTION_SEARCH_SQL = _POSTS + f"""
+, docs AS (SELECT DISTINCT id, title, body FROM posts WHERE post_type_id = 1 AND id IS NOT NULL),
+words AS (
+  SELECT id, title, body, list_filter(regexp_split_to_array(lower(concat_ws(' ', title, body)), '[^a-z0-9_]+'), lambda w: w <> '') AS w
+  FROM (SELECT id, title, body FROM docs)),
+totals AS (SELECT count(*) AS n, avg(len(w)) AS mean_length FROM words),
+asked AS (
+  SELECT DISTINCT search, unnest(regexp_split_to_array(lower(search), '[^a-z0-9_]+')) AS word
+  FROM (SELECT unnest({SEARCHES!r}) AS search)),
+tf AS (
+  SELECT id, title, body, len(w) AS length, word, len(list_filter(w, lambda x: x = word)) AS n
+  FROM words, (SELECT DISTINCT word FROM asked WHERE word <> '') WHERE list_contains(w, word)),
+df AS (SELECT word, count(*) AS n FROM tf GROUP BY word),
+scored AS (
+  SELECT search, id, title, body,
+         round(sum(ln(1 + (totals.n - df.n + 0.5) / (df.n + 0.5)) * tf.n * 2.2 / (tf.n + 0.3 + 0.9 * length / mean_length)), 6) AS score
+  FROM asked JOIN tf USING (word) JOIN df USING (word), totals GROUP BY search, id, title, body),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY search ORDER BY score DESC, id, title NULLS FIRST, body NULLS FIRST) AS INTEGER) AS rank
+  FROM scored)
+SELECT search, rank, id, title, score FROM ranked WHERE rank <= 10
+"""

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from orchard.operators import similarity as ops
+from orchard.operators import similarity_updates as updates
 from orchard.plans._io import table, written
 from orchard.plans.ratings import _ratings
+from orchard.session import staging_path
 
 QUERY_ITEM = 1
+#: 1 December 2020, UTC: ratings from then on are the month's new ones.
+NEW_SINCE = 1606780800
 
 
 def item_similarity_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +56,25 @@ def similar_items_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_items_for(spark, data_dir, QUERY_ITEM, score_above=0.97, pairs_above=1000, k=50)
 
 
+def refresh_saved(spark: SparkSession, ratings: str, saved: str) -> DataFrame:
+    """Add the ratings at a path to the pair table saved in ``saved`` and report the pairs they change.
+
+    If nothing is saved there yet, the table is started with no ratings, so every pair is reported.
+    """
+    new = spark.read.parquet(ratings).select("user_id", "item_id", "rating", "ts")
+    if updates.saved_version(spark, saved) is None:
+        updates.start_similarities(new.limit(0), saved)
+    return updates.update_similarities(new, saved)
+
+
+def similarity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the pair table of the ratings before ``NEW_SINCE``, add the later ones and report the pairs they touch."""
+    ratings, folder = _ratings(spark, data_dir), staging_path(spark, "similarities")
+    new = F.coalesce(F.col("ts") >= NEW_SINCE, F.lit(False))
+    updates.start_similarities(ratings.filter(~new), folder)
+    return updates.update_similarities(ratings.filter(new), folder)
+
+
 _PAIRS = """
 WITH latest AS (
   SELECT user_id, item_id, CAST(rating AS BIGINT) AS rating FROM (
@@ -109,3 +134,27 @@ SIMILAR_ITEMS_CATALOGUE_SQL = _PAIRS + """
 SELECT r.item_id, r.rank, r.match_id, t.title AS match_title, r.score, r.num_pairs
 FROM ranked r LEFT JOIN titles t ON t.item_id = r.match_id WHERE rank <= 10
 """
+
+_VERSIONS = " UNION ALL ".join(f"""
+  SELECT '{name}' AS version, user_id, item_id, CAST(rating AS BIGINT) AS rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC NULLS LAST, rating DESC) AS rn
+    FROM ratings WHERE {rows}) WHERE rn = 1""" for name, rows in (("old", f"ts IS NULL OR ts < {NEW_SINCE}"), ("new", "true")))
+
+SIMILARITY_REFRESH_SQL = f"""
+WITH rated AS ({_VERSIONS}),
+touched AS (
+  SELECT n.user_id, n.item_id, o.rating IS DISTINCT FROM n.rating AS changed
+  FROM (SELECT * FROM rated WHERE version = 'new') n
+  LEFT JOIN (SELECT * FROM rated WHERE version = 'old') o ON o.user_id = n.user_id AND o.item_id = n.item_id),
+pairs AS (
+  SELECT DISTINCT a.item_id AS item1, b.item_id AS item2
+  FROM touched a JOIN touched b ON a.user_id = b.user_id AND a.item_id < b.item_id WHERE a.changed OR b.changed),
+sims AS (
+  SELECT a.version, a.item_id AS item1, b.item_id AS item2, count(*) AS num_pairs,
+         CAST(sum(a.rating * b.rating) AS DOUBLE) / nullif(sqrt(CAST(sum(a.rating * a.rating) AS DOUBLE)) * sqrt(CAST(sum(b.rating * b.rating) AS DOUBLE)), 0) AS score
+  FROM rated a JOIN rated b ON a.version = b.version AND a.user_id = b.user_id AND a.item_id < b.item_id
+  GROUP BY ALL)
+SELECT p.item1, p.item2, o.score AS old_score, coalesce(o.num_pairs, 0) AS old_num_pairs, n.score, n.num_pairs
+FROM pairs p JOIN sims n ON n.version = 'new' AND n.item1 = p.item1 AND n.item2 = p.item2
+LEFT JOIN sims o ON o.version = 'old' AND o.item1 = p.item1 AND o.item2 = p.item2
+"""

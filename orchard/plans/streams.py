@@ -15,10 +15,14 @@ from orchard.session import staging_path
 from orchard.sources.access_log import ACCESS_LOG_PATTERN
 from orchard.sources.access_log import parse_access_log as parse_lines
 from orchard.streaming import hashtags as tags_ops
+from orchard.streaming.leaders import follow_summaries, leaders
 from orchard.streaming.status_counts import run_status_counts
 
 WINDOW_SECONDS = 300
 SLIDE_SECONDS = 1
+#: Stretches of whole UTC hours whose leading hashtags are listed by default.
+LEADER_RANGES = [("2023-03-01 00:00:00", "2023-03-01 06:00:00"), ("2023-03-01 01:00:00", "2023-03-01 03:00:00"),
+                 ("2023-03-01 05:00:00", "2023-03-01 06:00:00")]
 
 
 def parse_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +75,12 @@ def follow_trending(spark: SparkSession, source: str, state: str, out: str, late
     return tags_ops.trending(windows, k, closed_before=closed)
 
 
+def hashtag_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the messages by the hour and list the leading tags of a few stretches of hours."""
+    root = staging_path(spark, "hashtag-summaries")
+    return leaders(follow_summaries(spark, f"{data_dir}/tweets.parquet", f"{root}/state", f"{root}/out"), LEADER_RANGES, k=10)
+
+
 def _log_sql_pattern() -> str:
     return ACCESS_LOG_PATTERN.replace("'", "''")
 
@@ -122,3 +132,13 @@ SELECT window_start, window_end, CAST(rank AS INTEGER) AS rank, hashtag, n FROM
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY n DESC, hashtag) AS rank FROM windows)
 WHERE rank <= 10
 """
+
+HASHTAG_LEADERS_SQL = _TAGS + f"""
+, ranges AS (SELECT CAST(r[1] || '+00' AS TIMESTAMPTZ) AS range_start, CAST(r[2] || '+00' AS TIMESTAMPTZ) AS range_end
+             FROM (SELECT unnest({[list(r) for r in LEADER_RANGES]}) AS r)),
+ranked AS (
+  SELECT range_start, range_end, hashtag, count(*) AS n,
+         CAST(row_number() OVER (PARTITION BY range_start, range_end ORDER BY count(*) DESC, hashtag) AS INTEGER) AS rank
+  FROM tags JOIN ranges ON ts >= range_start AND ts < range_end GROUP BY range_start, range_end, hashtag)
+SELECT range_start, range_end, rank, hashtag, n FROM ranked WHERE rank <= 10
+"""

@@ -11,6 +11,7 @@ from orchard.sources.tables import staged, write_table
 from orchard.sources.telemetry import extract_event_attributes as with_attributes
 from orchard.sources.telemetry import parse_device_events as parse_lines
 from orchard.sources.text import field_count_profile as profile_fields
+from orchard.streaming.viewing import follow_sales, follow_sessions
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +100,18 @@ def channel_audience_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_channel_audience(table(spark, data_dir, "box_lines"), staging_path(spark, "channel-audience"))
 
 
+def viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the telemetry lines into viewing sessions that close after two hours without a record."""
+    root = staging_path(spark, "viewing-sessions")
+    return follow_sessions(spark, f"{data_dir}/box_lines.parquet", f"{root}/state", f"{root}/out", gap=7200)
+
+
+def sales_by_watched_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and their revenue by the channel watched at most two hours before."""
+    root = staging_path(spark, "channel-sales")
+    return follow_sales(spark, f"{data_dir}/box_lines.parquet", f"{root}/state", f"{root}/out", within=7200)
+
+
 def device_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the lines once, then compute and write every KPI.
 
@@ -218,3 +231,29 @@ FROM wf WHERE event_id = '100' AND ok AND regexp_full_match(ts[:10], '[0-9]{{4}}
   AND TRY_CAST(ts[:10] AS DATE) IS NOT NULL
 GROUP BY 1, 2
 """
+
+_TIMED = _EVENTS.replace("FROM box_lines", "FROM (SELECT DISTINCT line FROM box_lines)") + f"""
+, timed AS (
+  SELECT event_id, device_id, TRY_CAST(ts AS TIMESTAMP) AS ts, {_whole0(_attr('ChannelNumber'))} AS channel, {_whole0(_attr('Duration'))} AS secs,
+         coalesce(TRY_CAST({_attr('Price')} AS DECIMAL(28, 8)), 0) AS price
+  FROM wf WHERE ok AND device_id <> '' AND TRY_CAST(ts AS TIMESTAMP) IS NOT NULL
+    AND regexp_full_match(ts, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{3}}'))
+"""
+
+VIEWING_SESSIONS_SQL = _TIMED + """
+, opened AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER w < INTERVAL 2 HOUR THEN 0 ELSE 1 END AS opens
+  FROM timed WHERE event_id = '100' WINDOW w AS (PARTITION BY device_id ORDER BY ts)),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY device_id ORDER BY ts, opens DESC ROWS UNBOUNDED PRECEDING) AS session FROM opened)
+SELECT device_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_records, count(DISTINCT channel) AS n_channels,
+       CAST(sum(secs) AS BIGINT) AS total_secs
+FROM numbered GROUP BY device_id, session
+"""
+
+SALES_BY_WATCHED_CHANNEL_SQL = _TIMED + """
+, views AS (SELECT device_id, ts, max(channel) AS channel FROM timed WHERE event_id = '100' GROUP BY device_id, ts),
+credited AS (
+  SELECT CASE WHEN p.ts - v.ts <= INTERVAL 2 HOUR THEN v.channel END AS channel, p.price
+  FROM timed p ASOF LEFT JOIN views v ON v.device_id = p.device_id AND v.ts <= p.ts WHERE p.event_id IN ('102', '113'))
+SELECT channel, count(*) AS n_purchases, CAST(round(sum(price), 2) AS DOUBLE) AS revenue FROM credited GROUP BY channel
+"""
