@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orchard.functions.text import blank_trimmed
+from orchard.functions.xml import nothing_after_root
 
 # (output column, XML attribute, type) for every attribute a post row may carry
 POST_ATTRIBUTES = (
@@ -27,7 +28,7 @@ POST_ATTRIBUTES = (
 
 _CORRUPT = "_corrupt_record"
 
-#: A ``<row>`` element with nothing after it; Spark's parser stops at the element's end.
+#: The usual ``<row>`` element with nothing after it; others take the longer ``nothing_after_root``.
 _ONE_ROW = r"""(?s)^<row(?:\s++[^\s=<>"']++\s*+=\s*+(?:"[^"<]*+"|'[^'<]*+'))*+\s*+(?:/>|>[^<]*+</row\s*+>)\s*+$"""
 
 
@@ -48,7 +49,7 @@ def parse_posts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     doc = F.from_xml("text", schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE",
                                    "ignoreSurroundingSpaces": "false"})
     rows = (lines.select(text.alias("text"))
-            .filter(F.col("text").rlike(_ONE_ROW))
+            .filter(F.col("text").startswith("<row") & (F.col("text").rlike(_ONE_ROW) | nothing_after_root(F.col("text"))))
             .select(F.inline(F.array(F.struct(doc.alias("doc")))))
             .filter(F.col("doc").isNotNull() & F.col(f"doc.{_CORRUPT}").isNull()))
     return rows.select(*[F.col(f"doc._{attr}").try_cast(kind).alias(name)

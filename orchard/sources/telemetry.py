@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orchard.functions.xml import nothing_after_root
+
 EVENT_FIELDS = ("server_id", "request_type", "event_id", "ts", "payload", "device_id", "secondary_ts")
 
 _CORRUPT = "_corrupt_record"
 
-#: One element and nothing after it; Spark's parser stops at the end of the root element.
+#: The usual payload, one element and nothing after it; others take the longer ``nothing_after_root``.
 _ONE_ELEMENT = r"(?s)^\s*(?:<\?[^>]*>\s*)?<([^\s/>]+)(?:[^<]*+(?<=/>)|(?>.*?</\1\s*>))\s*$"
 
 
@@ -41,7 +43,7 @@ def _attributes_from_doc(payload: F.Column, doc: F.Column, child: str) -> F.Colu
                                lambda later: later["_n"] == e["_n"]))
     entries = F.transform(last_wins, lambda e: F.struct(e["_n"].alias("key"),
                                                         F.coalesce(e["_v"], F.lit("")).alias("value")))
-    return (F.when(payload.isNull() | ~payload.rlike(_ONE_ELEMENT) | doc.isNull() | doc[_CORRUPT].isNotNull(), F.lit(None))
+    return (F.when(payload.isNull() | ~(payload.rlike(_ONE_ELEMENT) | nothing_after_root(payload)) | doc.isNull() | doc[_CORRUPT].isNotNull(), F.lit(None))
             .otherwise(F.map_from_entries(entries)))
 
 

@@ -166,3 +166,16 @@ def test_filters_on_parsed_fields_parse_each_line_once(spark):
     assert _xml_parses(kpi.once_frequency_by_device(_events(spark))) == 1
     assert _xml_parses(kpi.top_offers_by_price(_events(spark))) == 1
     assert _xml_parses(post_ops.questions(_posts(spark))) == 1
+
+
+def test_every_well_formed_element_is_read(spark):
+    """Comments, CDATA, children named like the root and children of posts; all of it is made up."""
+    good = ['<!-- a --><d><nv n="a" v="1"/></d>', '<d><nv n="a" v="1"/></d><!-- </d> b -->', '<d><d>x</d><nv n="a" v="1"/></d>', '<d><![CDATA[</d>]]><nv n="a" v="1"/></d>',
+            '<?xml version="1.0"?><d><nv n="a" v="1"></nv></d> ', '''<d q='>'>it's<nv n="a" v="1"/></d>''']
+    bad = ['<d><nv n="a" v="1"/></d>x', '<d><nv n="a" v="1"/></d><d/>', '<d><d><nv n="a" v="1"/></d>', '<d><nv n="a" v="1"/></d><!-- open', '<d><nv n="a" v="1"/>', "", "x"]
+    lines = spark.createDataFrame([(f"s^r^1^t^{p}^d^",) for p in good + bad], "line string")
+    found = {r.payload: r.attrs for r in extract_event_attributes(parse_device_events(lines)).collect()}
+    assert [found[p] for p in good] == [{"a": "1"}] * len(good) and [found[p] for p in bad] == [None] * len(bad)
+    rows = ['<row Id="3"><x/></row>', '<rowx Id="4" />', '<row Id="5"><row Id="6"/></row>', '\t<row Id="7"/> <!-- z -->', '<row Id="8"/><row/>', '<row Id="9"></x></row>', '<row Id="10"/>z']
+    posts = parse_posts(spark.createDataFrame([(x,) for x in rows], "line string"))
+    assert sorted(r.id for r in posts.collect()) == [3, 4, 5, 7]
