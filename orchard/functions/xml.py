@@ -27,4 +27,4 @@ def nothing_after_root(text: Column) -> Column:
         return F.struct(depth.alias("depth"), (seen["roots"] + F.when(depth == 0, 1).otherwise(0)).alias("roots"))
 
     end = F.aggregate(steps, zero, count)
-    return plain.rlike(r"(?s)\A\s*<.*>\s*\z") & (end["depth"] == 0) & (end["roots"] == 1)
+    return plain.rlike(r"\A\s*<") & plain.rlike(_TAG + r"\s*\z") & (end["depth"] == 0) & (end["roots"] == 1)

@@ -15,8 +15,13 @@ from orchard.operators.ratings import latest_ratings
 from orchard.operators.splits import global_positions, k_fold_split, per_user_holdout
 from orchard.sources.tables import staged, write_table
 
-#: User and item blocks of a model unless the caller asks for others.
-ALS_BLOCKS = 10
+#: A model has a user and an item block for so many ratings, and at least ``LEAST_BLOCKS`` of each.
+RATINGS_PER_BLOCK, LEAST_BLOCKS = 2_000_000, 10
+
+
+def als_blocks(ratings: DataFrame) -> int:
+    """How many blocks to train with: more data get more tasks, whatever the cluster."""
+    return max(LEAST_BLOCKS, -(-ratings.count() // RATINGS_PER_BLOCK))
 
 
 def _als(rank: int, max_iter: int, reg: float, seed: int, blocks: int) -> ALS:
@@ -34,36 +39,25 @@ def _als_input(ratings: DataFrame) -> DataFrame:
 
 
 def train_als(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01,
-              seed: int = 0, blocks: int = ALS_BLOCKS) -> ALSModel:
+              seed: int = 0, blocks: int | None = None) -> ALSModel:
     """Fit explicit-feedback ALS on ``(user_id, item_id, rating)`` rows.
 
-    The initial factors depend on ``blocks`` (user and item blocks alike) and on nothing of
-    the cluster: the same data, seed and block count give the same model.  On more cores
-    than ``ALS_BLOCKS`` a higher count lets each iteration use them.
+    The initial factors depend on ``blocks`` (user and item blocks alike, by default as many as
+    ``als_blocks`` finds right) and on nothing of the cluster: the same data and seed give the
+    same model.
     """
-    return _als(rank, max_iter, reg, seed, blocks).fit(_als_input(ratings))
+    return _als(rank, max_iter, reg, seed, blocks or als_blocks(ratings)).fit(_als_input(ratings))
 
 
 def als_recommendations(ratings: DataFrame, users: DataFrame, titles: DataFrame, k: int = 10,
                         rank: int = 10, max_iter: int = 5, reg: float = 0.01, seed: int = 0,
-                        blocks: int = ALS_BLOCKS) -> DataFrame:
+                        blocks: int | None = None) -> DataFrame:
     """Top-``k`` predicted items for each requested user, with titles.
 
-    The latest rating per user and item trains the model; only the users in ``users``
-    (column ``user_id``) are scored.  Items the user already rated may appear; unknown
-    users give no rows.
+    ``recommend`` for the users in ``users`` (column ``user_id``), in order.  Items the user already
+    rated may appear; unknown users give no rows.
     """
-    model = train_als(latest_ratings(ratings), rank, max_iter, reg, seed, blocks)
-    wanted = users.select(F.col("user_id").cast("int").alias("user")).distinct()
-    recs = model.recommendForUserSubset(wanted, k)
-    ranked = recs.select(F.col("user").cast("bigint").alias("user_id"),
-                         F.posexplode("recommendations").alias("pos", "rec"))
-    out = ranked.select("user_id", (F.col("pos") + 1).cast("int").alias("rank"),
-                        F.col("rec.item").cast("bigint").alias("item_id"),
-                        F.col("rec.rating").cast("double").alias("score"))
-    return (out.join(titles.select("item_id", "title"), "item_id", "left")
-            .select("user_id", "rank", "item_id", "title", "score")
-            .orderBy("user_id", "rank"))
+    return recommend(ratings, titles, users, k, rank, max_iter, reg, seed, blocks).orderBy("user_id", "rank")
 
 
 def numbered_ids(df: DataFrame, column: str) -> DataFrame:
@@ -82,15 +76,16 @@ def with_numbers(ratings: DataFrame, users: DataFrame, items: DataFrame) -> Data
 
 
 def recommend(ratings: DataFrame, titles: DataFrame, wanted: DataFrame | None = None, k: int = 10, rank: int = 10,
-              max_iter: int = 5, reg: float = 0.01, seed: int = 0, blocks: int = ALS_BLOCKS) -> DataFrame:
+              max_iter: int = 5, reg: float = 0.01, seed: int = 0, blocks: int | None = None) -> DataFrame:
     """``(user_id, rank, item_id, title, score)``: ``k`` items for every user with a rating, or
     for those in ``wanted`` (column ``user_id``).
 
-    Like ``als_recommendations`` for ids of any size.  Unknown users give no rows.
+    The latest rating per user and item trains the model; ids may be of any size.  Unknown users
+    give no rows.
     """
     latest = staged(latest_ratings(ratings), "latest-ratings")
     users, items = numbered_ids(latest, "user_id"), numbered_ids(latest, "item_id")
-    model = train_als(with_numbers(latest, users, items), rank, max_iter, reg, seed, blocks)
+    model = train_als(with_numbers(latest, users, items), rank, max_iter, reg, seed, blocks or als_blocks(latest))
     if wanted is None:
         found = model.recommendForAllUsers(k)
     else:
@@ -105,7 +100,7 @@ def recommend(ratings: DataFrame, titles: DataFrame, wanted: DataFrame | None =
 
 
 def tune_regularisation(ratings: DataFrame, out: str, candidates: tuple[float, ...] = (0.01, 0.1, 1.0), folds: int = 5,
-                        rank: int = 10, max_iter: int = 5, seed: int = 0, blocks: int = ALS_BLOCKS) -> DataFrame:
+                        rank: int = 10, max_iter: int = 5, seed: int = 0, blocks: int | None = None) -> DataFrame:
     """``(reg, n_scored, rmse, baseline_rmse, is_chosen)`` per candidate, by cross-validation.
 
     Every fold is scored by a model that never saw it, where user and item both occur in that
@@ -117,6 +112,7 @@ def tune_regularisation(ratings: DataFrame, out: str, candidates: tuple[float, .
     latest = staged(latest_ratings(ratings), "latest-ratings")
     users, items = numbered_ids(latest, "user_id"), numbered_ids(latest, "item_id")
     split = staged(with_numbers(k_fold_split(latest, folds), users, items), "folds")
+    blocks = blocks or als_blocks(latest)
     sums = {reg: [0, 0.0, 0.0] for reg in candidates}
     for fold in range(1, folds + 1):
         train, test = split.filter(F.col("fold") != fold), split.filter(F.col("fold") == fold)
@@ -150,7 +146,7 @@ def holdout_split(ratings: DataFrame, holdout: int = 10) -> DataFrame:
 
 
 def als_holdout_rmse(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01,
-                     seed: int = 0, blocks: int = ALS_BLOCKS, holdout: int = 10) -> DataFrame:
+                     seed: int = 0, blocks: int | None = None, holdout: int = 10) -> DataFrame:
     """Train on each user's non-held-out ratings, score the first ``holdout`` of each user.
 
     Test rows whose user or item never occurs in training are not scored.  Returns one
@@ -160,13 +156,15 @@ def als_holdout_rmse(ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg:
 
 
 def als_split_rmse(split: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01,
-                   seed: int = 0, blocks: int = ALS_BLOCKS) -> DataFrame:
+                   seed: int = 0, blocks: int | None = None) -> DataFrame:
     """``(n_scored, rmse)`` of ALS trained on the rows of ``split`` without ``is_test`` and
     scored on those with it.
 
-    Training and scoring each read ``split``; pass a written table so the split is
+    Ids may be of any size.  ``split`` is read several times; pass a written table so it is
     computed once.
     """
+    users, items = numbered_ids(split, "user_id"), numbered_ids(split, "item_id")
+    split = staged(with_numbers(split, users, items), "numbered-split")
     train = split.filter(~F.col("is_test"))
     test = split.filter(F.col("is_test"))
     model = train_als(train, rank, max_iter, reg, seed, blocks)

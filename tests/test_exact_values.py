@@ -58,7 +58,8 @@ def test_similar_items_at_both_thresholds_and_from_a_saved_table(spark):
 
 
 def test_als_does_not_depend_on_the_cores(spark):
-    assert ml.train_als.__defaults__[-1] == ml.ALS_BLOCKS
+    assert ml.train_als.__defaults__[-1] is None and ml.als_blocks(spark.range(5)) == ml.LEAST_BLOCKS
+    assert ml.als_blocks(spark.range(ml.RATINGS_PER_BLOCK * 12 + 1)) == 13
     rows = spark.createDataFrame([(u, i, 1 + (u * i) % 5) for u in range(20) for i in range(15)], "user_id long, item_id long, rating int")
     factors = [{r.id: tuple(r.features) for r in ml.train_als(rows.repartition(1), max_iter=2).itemFactors.collect()} for _ in range(2)]
     assert factors[0] == factors[1]

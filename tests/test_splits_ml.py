@@ -151,6 +151,15 @@ def test_als_holdout_scores_only_known_pairs(spark):
     assert tuple(ml.als_holdout_rmse(ratings.unionByName(extra), seed=7).first()) == tuple(row)
 
 
+def test_recommenders_take_ids_beyond_32_bits(spark):
+    far = 1 << 40
+    ratings = _planted(spark).withColumns({"user_id": F.col("user_id") + far, "item_id": F.col("item_id") + far})
+    titles = spark.createDataFrame([(far, "T")], "item_id bigint, title string")
+    recs = ml.als_recommendations(ratings, spark.createDataFrame([(far,), (far + 1,)], "user_id bigint"), titles, k=5, seed=7).collect()
+    assert len(recs) == 10 and all((r.item_id - far < 10) == (r.user_id == far) for r in recs)
+    assert ml.als_holdout_rmse(ratings, seed=7).first() == ml.als_holdout_rmse(_planted(spark), seed=7).first()
+
+
 def test_registered_recommendations_obey_their_laws_on_the_tables(spark, data_root):
     import os
 
