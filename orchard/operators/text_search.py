@@ -35,7 +35,9 @@ def write_index(documents: DataFrame, folder: str, text: tuple[str, ...] = ("tit
     """
     numbered = staged(global_positions(documents.distinct(), [F.asc(c) for c in documents.columns], "doc"), "documents")
     words = normalized_words(F.concat_ws(" ", *text))
-    found = numbered.select("doc", F.size(words).alias("length"), F.explode(words).alias("word"))
+    # A generator of one row, so that a text is split and counted once and not again for each of its words.
+    split = numbered.select("doc", F.inline(F.array(F.struct(F.size(words).alias("length"), words.alias("words")))))
+    found = split.select("doc", "length", F.explode("words").alias("word"))
     postings = found.groupBy("word", "doc", "length").agg(F.count(F.lit(1)).alias("n")).withColumn("bucket", _bucket(F.col("word")))
     # Sorting by range also splits a word that most documents hold over many files.
     (postings.repartitionByRange("bucket", "word", "doc").sortWithinPartitions("bucket", "word", "doc")
