@@ -27,12 +27,18 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+#: Labels of the GNU licences and what sets their names apart.
+GNU = {"gpl": "general", "lgpl": "lesser general", "agpl": "affero general"}
+
 #: (label, template) pairs.
 TEMPLATES = (
-    ("gpl", "licensed under the [[terms of the]] gnu [[lesser]] general public license "
-            "[[version {{1:[0-9]+}} [[{{1:[0-9]+}}]]]]"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-            "[[lesser]] general public license as published by the free software foundation"),
+    *((label, f"licensed under the [[terms of the]] gnu {kind} public license [[version {{{{1:[0-9]+}}}} [[{{{{1:[0-9]+}}}}]]]]")
+      for label, kind in GNU.items()),
+    *((label, "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+              f"{kind} public license as published by the free software foundation") for label, kind in GNU.items()),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license [[v {{1:[0-9]+}} {{1:[0-9]+}}]]"),
+    ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in compliance "
+                 "with the license"),
     ("cc-by-nc", "licensed under [[a]] creative commons attribution noncommercial [[{{1:[0-9]+}} [[{{1:[0-9]+}}]]]]"),
     ("cc-by", "licensed under [[a]] creative commons attribution {{1:[0-9]+}}"),
     ("cc-by", "licensed under cc by {{1:[0-9]+}}"),
