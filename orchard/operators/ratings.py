@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orchard.functions.numeric import ratio_rounded
+from orchard.sources.tables import staged
+
 # Offsets packing a bigint ts (null lowest) and an int rating into one exact decimal key.
 _TS_OFFSET = Decimal(2 ** 63 + 1)
 _RATING_OFFSET = Decimal(2 ** 31)
@@ -63,3 +66,22 @@ def item_popularity_with_titles(ratings: DataFrame, titles: DataFrame) -> DataFr
 def top_items(ratings: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most-rated items, ties by smaller item id (a top-k, not a full sort)."""
     return item_counts(ratings).orderBy(F.desc("n"), "item_id").limit(k)
+
+
+def genre_charts(ratings: DataFrame, titles: DataFrame, k: int = 10, weight: int = 25) -> DataFrame:
+    """``(genre, rank, item_id, title, n_ratings, score)``: the ``k`` best-rated items of every genre.
+
+    A score is the mean of an item's ratings and of ``weight`` imagined ones that all equal the mean
+    over every item, so a handful of ratings moves it little.  Each user counts once an item.
+    Ties go to the item with more ratings, then to the smaller id.
+    """
+    items = staged(latest_ratings(ratings).groupBy("item_id")
+                   .agg(F.sum(F.col("rating").cast("bigint")).alias("s"), F.count(F.lit(1)).alias("n_ratings")), "item-sums")
+    total = items.agg(F.coalesce(F.sum("s"), F.lit(0)).alias("s"), F.coalesce(F.sum("n_ratings"), F.lit(0)).alias("n")).first()
+    score = ratio_rounded(F.col("s") * F.lit(Decimal(total.n)) + F.lit(Decimal(weight * total.s)),
+                          (F.col("n_ratings") + weight) * F.lit(Decimal(total.n)), 6)
+    genre = F.explode(F.array_distinct(F.split("genres", r"\|"))).alias("genre")
+    listed = items.withColumn("score", score).join(titles.select("item_id", "title", genre).filter("genre <> ''"), "item_id")
+    best = Window.partitionBy("genre").orderBy(F.desc("score"), F.desc("n_ratings"), "item_id")
+    return (listed.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+            .select("genre", "rank", "item_id", "title", "n_ratings", "score"))

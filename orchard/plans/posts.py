@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orchard.operators import posts as ops
+from orchard.operators.tag_suggestions import suggest_tags, tag_list, train_tag_model
 from orchard.operators.text_search import search_index, write_index
 from orchard.plans._io import kpi_report, table, written
 from orchard.session import staging_path
@@ -75,6 +77,28 @@ def question_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_index(spark, folder, SEARCHES, k=10)
 
 
+def suggest_question_tags(spark: SparkSession, data_dir: str, folder: str, since: str, k: int = 3) -> DataFrame:
+    """``(id, rank, tag, is_right)`` for questions asked from ``since`` on, by a model of the older ones.
+
+    The model is saved in ``folder``, where ``suggest_tags`` can use it for other questions.  Of rows
+    that share an id the earliest counts.
+    """
+    asked = _posts(spark, data_dir).filter("post_type_id = 1 and id is not null and creation_date is not null")
+    first = F.min(F.struct("creation_date", "title", "body", "tags")).alias("q")
+    asked = written(asked.groupBy("id").agg(first).select("id", "q.*"), "questions")
+    old = F.col("creation_date") < F.lit(since).cast("timestamp_ntz")
+    train_tag_model(asked.filter(old), folder)
+    new = asked.filter(~old)
+    suggested = suggest_tags(spark, folder, new.select("id", "title", "body"), k)
+    return (suggested.join(new.select("id", tag_list(F.col("tags")).alias("tags")), "id")
+            .select("id", "rank", "tag", F.array_contains("tags", F.col("tag")).alias("is_right")))
+
+
+def question_tag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three tags for each question since July 2016, learned from the questions before."""
+    return suggest_question_tags(spark, data_dir, staging_path(spark, "tag-model"), "2016-07-01 00:00:00")
+
+
 def posts_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the dump once, then compute and write every KPI.
 

@@ -30,6 +30,11 @@ def top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.top_items(_ratings(spark, data_dir), k=10)
 
 
+def genre_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated items of every genre; few ratings count little."""
+    return ops.genre_charts(_ratings(spark, data_dir), table(spark, data_dir, "titles"))
+
+
 RATING_HISTOGRAM_SQL = """
 SELECT rating, count(*) AS n FROM ratings GROUP BY rating ORDER BY rating
 """
@@ -48,3 +53,15 @@ ORDER BY c.n, c.item_id
 TOP_ITEMS_SQL = """
 SELECT item_id, count(*) AS n FROM ratings GROUP BY item_id ORDER BY n DESC, item_id LIMIT 10
 """
+
+GENRE_CHARTS_SQL = """
+WITH one AS (
+  SELECT item_id, rating FROM ratings
+  QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY ts DESC NULLS LAST, rating DESC) = 1),
+items AS (
+  SELECT item_id, count(*) AS n_ratings, round((sum(rating) + 25 * (SELECT avg(rating) FROM one)) / (count(*) + 25), 6) AS score
+  FROM one GROUP BY item_id),
+listed AS (SELECT DISTINCT item_id, title, unnest(string_split(genres, '|')) AS genre FROM titles)
+SELECT genre, row_number() OVER (PARTITION BY genre ORDER BY score DESC, n_ratings DESC, item_id) AS rank, item_id, title, n_ratings, score
+FROM items JOIN listed USING (item_id) WHERE genre <> '' QUALIFY rank <= 10
+"""
