@@ -63,39 +63,51 @@ def _log_ratios(grams: DataFrame) -> DataFrame:
     return grams.select("gram", (ratio["accepted"] - ratio["rejected"]).alias("ratio"))
 
 
+def _threshold(scores: DataFrame) -> float | None:
+    """Where a score is as many standard deviations from accepted as from rejected URLs; None without both."""
+    spread = lambda n: (F.sum(F.col("score") * F.col(n)) / F.nullif(F.sum(n), F.lit(0)),
+                        F.sum(F.col("score") * F.col("score") * F.col(n)) / F.nullif(F.sum(n), F.lit(0)))
+    good, good2, bad, bad2 = scores.agg(*spread("accepted"), *spread("rejected")).first()
+    if good is None or bad is None:
+        return None
+    a, b = max(good2 - good * good, 1e-12) ** 0.5, max(bad2 - bad * bad, 1e-12) ** 0.5
+    return (good * b + bad * a) / (a + b)
+
+
 def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``score``.
 
     ``verdict`` is ``allow`` or ``block``: the longest fitting rule's, else the models'.
     ``score`` is the whole URL's log-likelihood difference per character less the threshold; without
-    decided URLs to learn from it is 0, which allows.  Digits count as one character in the
-    models.  Columns already named like the new ones are replaced.
+    decided URLs to learn from it is 0, which allows.  A fifth of the decided URLs is held back from
+    the models and sets the threshold; where it lacks accepted or rejected ones, all decided URLs do.
+    Digits count as one character in the models.  Columns already named like the new ones are replaced.
     """
     new = ("host", "path", "rule", "verdict", "score")
-    source = pages.withColumn("_url", F.col(url).cast("string")).drop(*new)
+    # The page's own columns travel in one struct, so that none can clash with those made here.
+    kept = [F.col(f"`{c}`") for c in pages.columns if c not in new]
+    source = pages.select(F.struct(*kept, F.lit(None).alias("")).alias("page"), F.col(url).cast("string").alias("_url"))
     host, path = url_parts(F.col("_url"))
     source = source.withColumn("host", host).withColumn("path", path)
-    source = source.withColumn("_choice", matching_rule(F.col("host"), F.col("path"), rules))
+    source = source.withColumn("choice", matching_rule(F.col("host"), F.col("path"), rules))
     shape = F.translate(F.coalesce("_url", F.lit("")), _CAPITALS + "123456789", _SMALL + "0" * 9)
     shape = F.regexp_replace(shape, r"[^a-z0./_?#=&:%+-]", "*")
-    source = source.withColumn("_shape", F.concat(F.lit("^" * CONTEXT), shape, F.lit("$")))
-
-    shapes = staged(source.groupBy("_shape").agg(*(F.count(F.when(F.col("_choice.verdict") == v, 1)).alias(n)
-                                                   for v, n in (("allow", "accepted"), ("block", "rejected")))), "urls")
-    pieces = shapes.select("*", F.explode(F.sequence(F.lit(1), F.length("_shape") - CONTEXT)).alias("_at"))
-    pieces = pieces.withColumn("gram", F.expr(f"substring(_shape, _at, {CONTEXT + 1})"))
-    grams = pieces.groupBy("gram").agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
-    scores = staged(pieces.join(_log_ratios(grams), "gram").groupBy("_shape")
+    source = source.withColumn("shape", F.concat(F.lit("^" * CONTEXT), shape, F.lit("$"))).withColumn("key", F.md5("shape"))
+
+    shapes = staged(source.groupBy("key").agg(F.first("shape").alias("shape"), *(F.count(F.when(F.col("choice.verdict") == v, 1)).alias(n)
+                                              for v, n in (("allow", "accepted"), ("block", "rejected")))), "urls")
+    held = F.conv(F.substring("key", 1, 4), 16, 10).cast("int") % 5 == 0
+    # A look-ahead matches at every character, so all overlapping pieces come from one pass over the URL.
+    pieces = shapes.select("key", "accepted", "rejected", held.alias("held"),
+                           F.explode(F.regexp_extract_all("shape", F.lit(f"(?=(.{{{CONTEXT + 1}}}))"), F.lit(1))).alias("gram"))
+    learned = lambda n: F.sum(F.when(F.col("held"), 0).otherwise(F.col(n))).alias(n)
+    grams = pieces.groupBy("gram").agg(learned("accepted"), learned("rejected"))
+    scores = staged(pieces.join(_log_ratios(grams), "gram").groupBy("key", "held")
                     .agg(F.avg("ratio").alias("score"), F.first("accepted").alias("accepted"), F.first("rejected").alias("rejected")), "scores")
 
-    spread = lambda n: (F.sum(F.col("score") * F.col(n)) / F.nullif(F.sum(n), F.lit(0)),
-                        F.sum(F.col("score") * F.col("score") * F.col(n)) / F.nullif(F.sum(n), F.lit(0)))
-    good, good2, bad, bad2 = scores.agg(*spread("accepted"), *spread("rejected")).first()
-    threshold = 0.0
-    if good is not None and bad is not None:
-        a, b = max(good2 - good * good, 1e-12) ** 0.5, max(bad2 - bad * bad, 1e-12) ** 0.5
-        threshold = (good * b + bad * a) / (a + b)
-    judged = source.join(scores.select("_shape", (F.col("score") - threshold).alias("score")), "_shape")
-    verdict = F.coalesce(F.col("_choice.verdict"), F.when(F.col("score") >= 0, "allow").otherwise("block"))
-    kept = [F.col(f"`{c}`") for c in pages.columns if c not in new]
-    return judged.select(*kept, "host", "path", F.col("_choice.rule").alias("rule"), verdict.alias("verdict"), "score")
+    threshold = _threshold(scores.filter("held"))
+    threshold = _threshold(scores) if threshold is None else threshold
+    judged = source.join(scores.select("key", (F.col("score") - F.lit(threshold or 0.0)).alias("score")), "key")
+    verdict = F.coalesce(F.col("choice.verdict"), F.when(F.col("score") >= 0, "allow").otherwise("block"))
+    return judged.select(*(F.col(f"page.`{c}`") for c in pages.columns if c not in new), "host", "path",
+                         F.col("choice.rule").alias("rule"), verdict.alias("verdict"), "score")

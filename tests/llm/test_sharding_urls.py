@@ -70,3 +70,12 @@ def test_models_see_query_fragment_and_urls_without_a_scheme(spark):
               for end, verdict in (("topic=news5", "allow"), ("buy=pills5", "block"))}
     pages = spark.createDataFrame([(u,) for u in [*urls, *unseen]], "url string")
     assert {r.url: r.verdict for r in judge_urls(pages).collect() if r.url in unseen} == unseen
+
+
+def test_a_very_long_url_and_columns_with_clashing_names(spark):
+    urls = [f"http://site.com/news{c}" for c in "abcdefghijklmnopqrstuvwxyz"] + [f"http://site.net/es/pills{c}" for c in "abcdefghijklmnopqrstuvwxyz"]
+    long = "http://place.org/" + "news/" * 200_000
+    rows = [(u, "kept", "too", 7) for u in [*urls, long]]
+    got = judge_urls(spark.createDataFrame(rows, "url string, shape string, key string, choice int")).collect()
+    assert len(got) == len(rows) and {(r["shape"], r.key, r.choice) for r in got} == {("kept", "too", 7)}
+    assert {r.verdict for r in got if r.url == long} == {"allow"}
