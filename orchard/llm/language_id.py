@@ -46,11 +46,33 @@ def _counts(texts: list[str]) -> np.ndarray:
     return out.reshape(-1, FEATURES)
 
 
+def _long_counts(text: str) -> np.ndarray:
+    """``_counts`` of one text, piece by piece.
+
+    Neighbouring pieces share one character less than the longest n-gram has; n-grams within
+    that overlap were counted twice and are taken out again.
+    """
+    small, lap = text.lower(), max(GRAMS) - 1
+    total = np.zeros((1, FEATURES))
+    for at in range(0, len(small), _RUN_CHARS):
+        total += _counts([small[at:at + _RUN_CHARS + lap]])
+        if at:
+            total -= _counts([small[at:at + lap]])
+    return total
+
+
 def _profiles(texts: pa.Array) -> Iterator[np.ndarray]:
     """``_counts`` of a whole column, in blocks of bounded size."""
     held, chars = [], 0
-    for text in texts:
-        held.append(text.as_py() or "")
+    for value in texts:
+        text = value.as_py() or ""
+        if len(text) > _RUN_CHARS:
+            if held:
+                yield _counts(held)
+            yield _long_counts(text)
+            held, chars = [], 0
+            continue
+        held.append(text)
         chars += len(held[-1])
         if chars >= _RUN_CHARS or len(held) == 256:
             yield _counts(held)

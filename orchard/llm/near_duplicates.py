@@ -148,6 +148,11 @@ def _confirmed(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, n: int,
             .filter(_confirmer(n, percent)("text_a", "text_b")).select("a", "b"))
 
 
+def _size_class(size: Column) -> Column:
+    """Sizes in steps of a twentieth; exact for small ones."""
+    return F.floor(F.log(size) / float(np.log(1.05)))
+
+
 def _sharing_rare_shingles(texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Pairs (a, b) of ids in different components that can reach the threshold.
 
@@ -155,22 +160,39 @@ def _sharing_rare_shingles(texts: DataFrame, n: int, percent: int) -> DataFrame:
     fixed share of ``k + l``.  With shingles in one order, rarest first, the first that they
     share must then have ``need - 1`` others after it in both.  An edited copy's rarest
     shingles are its own edits, so copies too far apart never meet.
+
+    A shingle is offered only to sizes for which enough others follow it, so texts around one
+    template that is too small a part of them do not meet at all.  Where texts meet, those of the
+    component with most of them are not compared with each other.
     """
     @F.arrow_udf(ArrayType(LongType()))
     def shingles(column: pa.Array) -> pa.Array:
         return pa.array([s.view(np.int64) for s in shingle_sets(column, n)], pa.list_(pa.int64()))
 
-    sets = texts.dropDuplicates(["id"]).withColumn("s", shingles.asNondeterministic()("text"))
-    rows = staged(sets.select("id", "component", F.size("s").alias("k"), F.explode("s").alias("shingle")), "shingles")
+    sets = (texts.withColumn("version", F.xxhash64("text")).dropDuplicates(["id", "version"])
+            .withColumn("s", shingles.asNondeterministic()("text")))
+    rows = staged(sets.select("id", "version", "component", F.size("s").alias("k"), F.explode("s").alias("shingle")), "shingles")
     common = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    rank = F.row_number().over(Window.partitionBy("id").orderBy(F.coalesce("n", F.lit(1)), "shingle"))
+    rank = F.row_number().over(Window.partitionBy("id", "version").orderBy(F.coalesce("n", F.lit(1)), "shingle"))
     ranked = rows.join(common, "shingle", "left").withColumn("left", F.col("k") - rank + 1)
-    rare = staged(ranked.filter(f"n > 1 and 100 * left >= {percent} * k").select("id", "component", "k", "left", "shingle"), "rare")
-    other = rare.select(F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("k").alias("l"),
-                        F.col("left").alias("left_b"), F.col("shingle").alias("same"))
+
+    least = F.ceil(F.col("k") * percent / 100)
+    most = F.least(F.floor(F.col("k") * 100 / percent), F.floor(F.col("left") * (100 + percent) / percent) - F.col("k"))
+    offers = (ranked.filter("n > 1").withColumn("least", least).withColumn("most", most).filter("least <= most")
+              .select("id", "component", "k", "left", "shingle", _size_class(F.col("k")).alias("own"),
+                      F.explode(F.sequence(_size_class(F.col("least")), _size_class(F.col("most")))).alias("wanted")))
+    place = F.xxhash64("shingle", F.least("own", "wanted"), F.greatest("own", "wanted")).alias("place")
+    offers = staged(offers.select("id", "component", "k", "left", "own", "wanted", place), "offers")
+    crowds = offers.groupBy("place", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = staged(crowds.groupBy("place").agg(F.max_by("component", "n").alias("main"), F.count(F.lit(1)).alias("n"))
+                  .filter("n > 1").select("place", "main"), "places")
+    meeting = staged(offers.join(main, "place"), "offers")
+    other = meeting.select(F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("k").alias("l"), F.col("left").alias("left_b"),
+                           F.col("own").alias("own_b"), F.col("wanted").alias("wanted_b"), F.col("place").alias("same"))
     enough = f"least(left, left_b) * {100 + percent} >= {percent} * (k + l)"
-    return (rare.join(other, F.expr(f"shingle = same and id < b and component <> of_b and {enough}"))
-            .select(F.col("id").alias("a"), "b").distinct())
+    return (meeting.filter("component <> main")
+            .join(other, F.expr(f"place = same and own = wanted_b and wanted = own_b and component <> of_b and {enough}"))
+            .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = 5,
@@ -179,8 +201,8 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
 
     Documents are linked if the intersection of their shingle sets has at least ``percent``
     percent of the union's size; ``component_id`` is the smallest id that links reach.
-    Documents without words are linked with nothing.  Each row is grouped by its own text, so
-    rows that share an id, or have none, are treated like any others.
+    Documents without words are linked with nothing.  Each row is grouped by its own text, also
+    without an id.  Ids should be unique: one that is the smallest of several texts' groups joins them.
     """
     texts = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = staged(texts.withColumn("s", _sketcher(shingle_words)("text")).select("id", "s.*"), "sketches")

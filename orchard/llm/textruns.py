@@ -2,7 +2,8 @@
 
 A column is cut into runs of about 256 kB; each run is the UTF-8 bytes of some
 documents end to end.  All word work is then a few numpy passes over those bytes, whatever
-the number or length of the documents, and memory stays bounded by the longest document.
+the number or length of the documents.  A longer document is hashed block by block, so that it
+needs little more memory than the list of its words.
 Hashes are 64-bit and depend on content only, so equal words agree on every machine.
 """
 
@@ -48,12 +49,15 @@ _powers = {step: np.ones(1, np.uint64) for step in (_STEP, _STEP_BACK)}
 
 
 def _power(step: int, n: int) -> np.ndarray:
-    """step ** 0 .. step ** (n - 1), modulo 2 ** 64; kept for the next run."""
-    if len(_powers[step]) < n:
-        steps = np.full(max(n, RUN_BYTES + 1), step, np.uint64)
+    """step ** 0 .. step ** (n - 1), modulo 2 ** 64; kept for the next run, unless a huge word needed it."""
+    powers = _powers[step]
+    if len(powers) < n:
+        steps = np.full(max(n, 2 * RUN_BYTES + 1), step, np.uint64)
         steps[0] = 1
-        _powers[step] = np.multiply.accumulate(steps)
-    return _powers[step][:n]
+        powers = np.multiply.accumulate(steps)
+        if n <= 2 * RUN_BYTES + 1:
+            _powers[step] = powers
+    return powers[:n]
 
 
 @dataclass
@@ -106,8 +110,32 @@ def runs(texts: pa.Array, size: int = RUN_BYTES) -> Iterator[Run]:
         first = last
 
 
+def _gap(data: np.ndarray, inside: np.ndarray, at: int) -> int:
+    """The first position from ``at`` on whose byte is outside the class, or the end."""
+    while at < len(data):
+        outside = np.flatnonzero(~inside[data[at:at + RUN_BYTES]])
+        if len(outside):
+            return at + int(outside[0])
+        at += RUN_BYTES
+    return len(data)
+
+
 def spans(run: Run, inside: np.ndarray, fold: bool = False) -> Spans:
     """Longest stretches of bytes in the class ``inside``; ``fold`` hashes A-Z as a-z."""
+    if len(run.data) <= 2 * RUN_BYTES:
+        return _block_spans(run, inside, fold)
+    parts, at = [], 0
+    while at < len(run.data):
+        end = _gap(run.data, inside, at + RUN_BYTES)
+        first, last = np.searchsorted(run.bounds, at, "right") - 1, np.searchsorted(run.bounds, end, "left")
+        bounds = np.clip(run.bounds[first:last + 1], at, end) - at
+        part = _block_spans(Run(0, run.data[at:end], bounds), inside, fold)
+        parts.append((part.hash, part.doc + first, part.start + at, part.end + at))
+        at = end
+    return Spans(*(np.concatenate(columns) for columns in zip(*parts)))
+
+
+def _block_spans(run: Run, inside: np.ndarray, fold: bool) -> Spans:
     n = len(run.data)
     within = np.concatenate(([False], inside[run.data], [False]))
     before, after = within[:-1], within[1:]
