@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orchard.llm.textruns import Run, byte_class, runs
+
 #: Cost per token, in units of one attended token: six times the width of a small model.
 LINEAR = 6 * 768
 BLOCK_TOKENS = 1 << 20
@@ -29,15 +32,21 @@ BLOCK_TOKENS = 1 << 20
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
 #: White space as that pattern understands it, and the length from which a text is cut at it.
 WHITE_SPACE, LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]+"), 10000
+#: First bytes of characters that are surely not white space, ASCII letters, and all other ASCII characters.
+SOLID = byte_class((0x00, 0x08), (0x0E, 0x1F), (0x21, 0x7F), (0xC3, 0xE0), (0xE4, 0xFF))
+LETTER, OTHER = byte_class((0x41, 0x5A), (0x61, 0x7A)), byte_class((0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
+#: Bytes of text whose words are tokenised together.
+TEXT_BYTES = 16 << 20
 
 
+@lru_cache(maxsize=1)
 def load_tokenizer(path: str) -> tiktoken.Encoding:
     """The byte-level BPE tokenizer stored at ``path`` in the JSON format of ``tokenizers``.
 
     ``tiktoken`` gives the same ids and takes less than half the time.  The vocabulary's
     characters stand for bytes: printable ones for themselves, the rest for code points from
     256 on, in order.  Where a text spells out an added token such as ``<|endoftext|>``,
-    ``token_ids`` gives that token's id, as ``tokenizers`` does.
+    ``token_ids`` gives that token's id, as ``tokenizers`` does.  A process keeps the last one loaded.
     """
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
@@ -66,6 +75,41 @@ def token_ids(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
                                for a, b in pairwise([0, *cuts, len(text)])])
 
 
+def run_token_ids(tokenizer: tiktoken.Encoding, run: Run) -> list[np.ndarray]:
+    """``token_ids`` of every text of a run, with each distinct word tokenised once.
+
+    The pattern always splits before a space that something other than white space follows, and
+    between an ASCII letter and another ASCII character, so the texts are cut there.  The distinct
+    parts are encoded in one call, with an added token between them, and their ids are dealt back
+    to the places where the parts stand.
+    """
+    whole = lambda: [token_ids(tokenizer, run.text(doc)) for doc in range(len(run))]
+    added = sorted(tokenizer.special_tokens_set)
+    data = run.data.tobytes()
+    if not data or not added or any(token.encode() in data for token in added):
+        return whole()
+    before_word = (run.data[:-1] == 0x20) & SOLID[run.data[1:]]
+    after_word = LETTER[run.data[:-1]] & OTHER[run.data[1:]]
+    cut = np.concatenate(([False], after_word, [False]))
+    cut[:-2] |= before_word
+    cut[run.bounds] = True
+    bounds = np.flatnonzero(cut)
+    parts = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
+    coded = parts.dictionary_encode()
+    mark = added[0]
+    try:
+        ids = tokenizer.encode_to_numpy(mark.encode().join(coded.dictionary.to_pylist()).decode("utf-8", "replace"), allowed_special="all")
+    except ValueError:
+        return whole()
+    ends = np.append(np.flatnonzero(ids == tokenizer.encode_single_token(mark)), len(ids))
+    starts = np.concatenate(([0], ends[:-1] + 1))
+    part = coded.indices.to_numpy()
+    length = (ends - starts)[part]
+    after = np.concatenate(([0], np.cumsum(length)))
+    found = ids[np.arange(after[-1]) + np.repeat(starts[part] - after[:-1], length)]
+    return np.split(found, after[np.searchsorted(bounds, run.bounds[1:-1])])
+
+
 def assign(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int, int]]:
     """Pack documents of the given lengths: (document, start, length, sequence, offset) per piece.
 
@@ -128,8 +172,8 @@ def pack(docs: DataFrame, tokenizer_path: str, id: str = "doc_id", text: str = "
         ids, tokens, held, block = [], [], 0, 0
         end = np.array([end_id], "<u4")
         for batch in batches:
-            for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = token_ids(tokenizer, value.as_py() or "")
+            texts = (found for part in runs(batch.column(1), TEXT_BYTES) for found in run_token_ids(tokenizer, part))
+            for key, found in zip(batch.column(0).to_pylist(), texts):
                 ids.append(key)
                 tokens.append(np.concatenate((found.astype("<u4"), end)))
                 held += len(tokens[-1])

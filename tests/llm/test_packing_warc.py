@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import io
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from orchard.llm.packing import assign, load_tokenizer, pack, token_ids
+from orchard.llm.packing import assign, load_tokenizer, pack, run_token_ids, token_ids
+from orchard.llm.textruns import runs
 from orchard.llm.warc import archive_round_trip, payload_digest, read_records, record_bytes
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -30,6 +33,32 @@ def test_ids_of_very_long_white_space_equal_the_tokenizers_library(text):
     assert token_ids(load_tokenizer(TOKENIZER), text).tolist() == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
 
 
+def test_ids_of_texts_read_together_equal_the_tokenizers_library():
+    draw = random.Random(3)
+    pieces = ["a", "Bc", "'s", "'re", " ", "  ", "\n", "\t", "\x1c", "\x0b", "\x85", "\xa0", "\u2003", "é", "e\u0301", "漢", "٣", "7", "½", ".", ",\n", "_", "🙂", "\x00"]
+    texts = [None, ""] + ["".join(draw.choices(pieces, k=draw.randrange(1, 12))) for _ in range(4000)] + [""]
+    reference = Tokenizer.from_file(TOKENIZER)
+    for more in ([], ["a\n <|endoftext|> b"]):
+        found = [ids.tolist() for run in runs(pa.array(texts + more), 1 << 14) for ids in run_token_ids(load_tokenizer(TOKENIZER), run)]
+        assert found == [reference.encode(text or "", add_special_tokens=False).ids for text in texts + more]
+
+
+def test_a_repeated_word_is_tokenised_once():
+    class Counted:
+        seen = 0
+
+        def __getattr__(self, name):
+            return getattr(load_tokenizer(TOKENIZER), name)
+
+        def encode_to_numpy(self, text, **options):
+            self.seen += len(text)
+            return load_tokenizer(TOKENIZER).encode_to_numpy(text, **options)
+
+    tokenizer = Counted()
+    found = run_token_ids(tokenizer, next(runs(pa.array(["some words, again and again"] * 1000))))
+    assert len(found) == 1000 and tokenizer.seen < 200
+
+
 def test_pack_keeps_every_token_once_and_fills_sequences(spark):
     rows = list(enumerate(TEXTS)) + [(None, "no id"), (3, "Hello world")]
     table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
