@@ -4,6 +4,8 @@ The saved table holds, besides score and co-rater count, the three sums that the
 New ratings change these sums only for pairs that hold a re-rated or newly rated item of the same
 user, so an update joins the changed ratings with those users' other ratings and adds the
 differences.  All sums are of whole numbers, so the table equals a full computation exactly.
+The new version is written in one pass over the saved pairs, and keeps beside every pair that the
+update touched what it was before, so the report is read from it without another join.
 
 Every update writes a new version of both tables under the folder and then records it; a run that
 fails half-way leaves the last recorded version in force, and its successor writes over the rest.
@@ -27,7 +29,8 @@ def _scored(sums: DataFrame) -> DataFrame:
 
 def _record(spark: SparkSession, folder: str, version: int, ratings: DataFrame, pairs: DataFrame) -> None:
     write_table(ratings, f"{folder}/ratings/version={version}")
-    write_table(_scored(pairs).select("item1", "item2", "score", *SUMS).orderBy("item1", "item2"), f"{folder}/pairs/version={version}")
+    # Sorted files let a search for one item skip most of the table; an order across files would cost another shuffle.
+    write_table(_scored(pairs).sortWithinPartitions("item1", "item2"), f"{folder}/pairs/version={version}")
     write_table(spark.range(version, version + 1).toDF("version").coalesce(1), f"{folder}/versions", "append" if version else "errorifexists")
 
 
@@ -88,11 +91,11 @@ def update_similarities(ratings: DataFrame, folder: str) -> DataFrame:
     pairs = spark.read.parquet(f"{folder}/pairs/version={version}")
     columns = ["user_id", "item_id", "rating", "ts"]
     after = staged(latest_ratings(before.select(columns).unionByName(ratings.select(columns))), "ratings")
-    changes = staged(_changes(before, after), "pair-changes")
-    kept = pairs.select("item1", "item2", *SUMS)
-    _record(spark, folder, version + 1, after,
-            kept.unionByName(changes).groupBy("item1", "item2").agg(*(F.sum(name).alias(name) for name in SUMS)))
-    old = pairs.select("item1", "item2", F.col("score").alias("old_score"), F.col("num_pairs").alias("old_num_pairs"))
-    now = spark.read.parquet(f"{folder}/pairs/version={version + 1}")
-    return (now.join(changes.select("item1", "item2"), ["item1", "item2"], "left_semi").join(old, ["item1", "item2"], "left")
-            .select("item1", "item2", "old_score", F.coalesce("old_num_pairs", F.lit(0).cast("long")).alias("old_num_pairs"), "score", "num_pairs"))
+    old, gained = pairs.select("item1", "item2", *SUMS).alias("old"), _changes(before, after).alias("gained")
+    none, touched = F.lit(0).cast("long"), F.col("gained.num_pairs").isNotNull()
+    _record(spark, folder, version + 1, after, old.join(gained, ["item1", "item2"], "full").select(
+        "item1", "item2", *((F.coalesce(f"old.{name}", none) + F.coalesce(f"gained.{name}", none)).alias(name) for name in SUMS),
+        F.when(touched, cosine(*(F.col(f"old.{name}").cast("double") for name in SUMS[:3]))).alias("old_score"),
+        F.when(touched, F.coalesce("old.num_pairs", none)).alias("old_num_pairs")))
+    return (spark.read.parquet(f"{folder}/pairs/version={version + 1}").filter("old_num_pairs is not null")
+            .select("item1", "item2", "old_score", "old_num_pairs", "score", "num_pairs"))

@@ -45,6 +45,14 @@ def test_updates_in_any_order_equal_a_full_computation(spark, scratch):
             assert (r.score, r.num_pairs) == (after[pair].score, after[pair].num_pairs) and r.num_pairs >= r.old_num_pairs
 
 
+def test_report_is_read_from_the_saved_table_without_a_join(spark, scratch):
+    frame = lambda part: spark.createDataFrame(part, RATINGS)
+    start_similarities(frame([(1, 1, 3, 1), (1, 2, 4, 1), (2, 3, 5, 1), (2, 4, 5, 1)]), scratch + "/saved")
+    report = update_similarities(frame([(1, 2, 5, 2), (1, 3, 1, 2)]), scratch + "/saved")
+    assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
+    assert {(r.item1, r.item2, r.old_num_pairs, r.num_pairs) for r in report.collect()} == {(1, 2, 1, 1), (1, 3, 0, 1), (2, 3, 0, 1)}
+
+
 def test_search_equals_a_plain_ranking(spark, scratch):
     rng = random.Random(9)
     words = "join Spark spark_sql hive kafka é slow tune the".split()
