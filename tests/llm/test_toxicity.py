@@ -62,3 +62,23 @@ def test_without_both_kinds_of_labels_nothing_is_toxic(spark):
         model = toxicity.fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
         assert [r.p for r in docs.select(model.score("text").alias("p")).collect()] == [0.0]
         assert docs.limit(0).select(model.score("text")).count() == 0
+
+
+def test_every_labelled_text_is_learned_from(spark, monkeypatch):
+    """Insults that few of many labelled texts hold, one of them far behind the start of a long text, are all learned."""
+    monkeypatch.setattr(toxicity, "PART_ROWS", 500)
+    rng, seen = random.Random(5), []
+    rows = [(i, made_up(rng, i % 4 == 0, "y"), "y", None) for i in range(2000)] + [(9000, "calm words " * 15_000 + "Qwoquer Qwoqu", "y", None)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    labels = spark.createDataFrame([(r[0], int(r[0] % 4 == 0)) for r in rows], "doc_id long, toxic int")
+    whole = toxicity.train_in_parts
+
+    def counted(net, part, turn):
+        seen.append((part.rdd.getNumPartitions(), part.count(), part.agg({"slots": "count"}).first()[0]))
+        return whole(net, part, turn)
+
+    monkeypatch.setattr(toxicity, "train_in_parts", counted)
+    model = toxicity.fit_toxicity(docs, labels)
+    assert len(set(seen)) == 1 and seen[0][0] == 5 and 1500 < seen[0][1] < 1700
+    found = docs.select("doc_id", model.score("text").alias("p")).collect()
+    assert sum((r.p >= 0.3) == (r.doc_id % 4 == 0) for r in found) >= 0.97 * len(found)
