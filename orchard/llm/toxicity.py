@@ -7,7 +7,8 @@ offensive passage therefore counts the same in a short text and a very long one.
 
 The network learns from every labelled text.  These are dealt into parts of bounded size; in each
 pass every part trains its own copy of the network in numpy, and Spark averages what they changed.
-Every text is read whole, in training as in scoring.
+Every text is read whole, in training as in scoring.  Only texts that have a label are shuffled, and
+they are compressed for it, so that training needs less disk than the documents themselves.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
 from orchard.llm.textruns import ALPHANUMERIC, Run, mix, runs, spans
+from orchard.sources.tables import brief_shuffle_files
 
 #: Labelled texts that one copy of the network is trained on, and the parameters that are averaged together.
 PART_ROWS, PIECE = 4000, 4096
@@ -37,6 +39,8 @@ THRESHOLD, LEAST_LABELS = 0.3, 20
 STEP = 0.05
 #: Words that are scored at a time.
 _BLOCK = 1 << 13
+#: Bits that tell which documents may have a label, and texts that are unpacked at a time.
+MARKS, _UNPACKED = 1 << 25, 256
 
 _OFFSETS = [(width, place) for width in WIDTHS for place in range(width)]
 
@@ -239,13 +243,34 @@ def best_threshold(score: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> float
     return float(grid[max(range(len(grid)), key=found.__getitem__)])
 
 
+def _mark(id: str) -> Column:
+    """The bit of an id, from 0."""
+    return F.pmod(F.xxhash64(id), F.lit(MARKS))
+
+
+def _packed_if_marked(marks: np.ndarray, mark: Column, text: Column) -> Column:
+    """Each text compressed, behind its length; null where the document's bit is not set in ``marks``."""
+    @F.arrow_udf(BinaryType())
+    def pack(places: pa.Array, texts: pa.Array) -> pa.Array:
+        place, codec = places.to_numpy(zero_copy_only=False), pa.Codec("zstd")
+        out = [None] * len(place)
+        for i in np.flatnonzero(marks[place >> 3] >> (place & 7) & 1).tolist():
+            data = texts[i].as_buffer() or b""
+            out[i] = len(data).to_bytes(8, "little") + codec.compress(data, asbytes=True)
+        return pa.array(out, pa.binary())
+    return pack.asNondeterministic()(mark, text)
+
+
 @F.arrow_udf(BinaryType())
-def _slots(texts: pa.Array) -> pa.Array:
-    out = []
-    for run in runs(texts):
-        slots, doc = word_slots(run)
-        ends = np.searchsorted(doc, np.arange(len(run) + 1))
-        out += [slots[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+def _slots(packed: pa.Array) -> pa.Array:
+    out, codec = [], pa.Codec("zstd")
+    for first in range(0, len(packed), _UNPACKED):
+        rows = [row.as_py() for row in packed[first:first + _UNPACKED]]
+        texts = [codec.decompress(row[8:], int.from_bytes(row[:8], "little"), asbytes=True) for row in rows]
+        for run in runs(pa.array(texts, pa.large_binary()).view(pa.large_string())):
+            slots, doc = word_slots(run)
+            ends = np.searchsorted(doc, np.arange(len(run) + 1))
+            out += [slots[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
     return pa.array(out, pa.binary())
 
 
@@ -285,20 +310,31 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: s
     the languages' thresholds.  Without labels of both kinds every score is 0.
     """
     present = docs.select(F.col(id).cast("long").alias("id")).distinct()
-    known = (labels.select(F.col(id).cast("long").alias("id"), F.col(toxic).cast("int").alias("toxic"))
-             .filter("id is not null and toxic is not null").groupBy("id").agg(F.max("toxic").alias("toxic")).filter("toxic in (0, 1)"))
-    counts = dict(known.join(present, "id", "left_semi").groupBy("toxic").count().collect())
-    if not {0, 1} <= set(counts):
+    given = labels.select(F.col(id).cast("long").alias("id"), F.col(toxic).cast("int").alias("toxic")).filter("id is not null and toxic is not null")
+    # Spark numbers the bits of its bitmaps from 1.
+    found = (given.groupBy("id").agg(F.max("toxic").alias("toxic")).filter("toxic in (0, 1)").join(present, "id", "left_semi")
+             .select("toxic", (_mark("id") + 1).alias("mark")).groupBy("toxic", F.bitmap_bucket_number("mark").alias("bucket"))
+             .agg(F.count("*").alias("n"), F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits")).toArrow())
+    if len(found["toxic"].unique()) < 2:
         return ToxicityModel(None, 1.0, 0.0, {})
-    parts = -(-sum(counts.values()) // PART_ROWS)
-    rows = (docs.select(F.col(id).cast("long").alias("id"), F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"))
-            .join(known, "id").select("id", "toxic", "lang", F.xxhash64("text").alias("key"), _slots.asNondeterministic()("text").alias("slots"))
-            .repartition(parts, "id").groupBy("id").agg(F.min_by(F.struct("toxic", "lang", "slots"), F.struct("key", "lang")).alias("row"))
-            .select("row.*", F.xxhash64("id").alias("place"), "id").sortWithinPartitions("place", "id")
-            .withColumn("held", F.pmod("place", F.lit(5)) == 0).persist(StorageLevel.DISK_ONLY))
+    marks = np.zeros((MARKS >> 15, 1 << 12), np.uint8)
+    for bucket, bits in zip(found["bucket"].to_pylist(), found["bits"].to_pylist()):
+        marks[bucket - 1] |= np.frombuffer(bits, np.uint8)
+    parts = -(-sum(found["n"].to_pylist()) // PART_ROWS)
+
+    # Texts and labels meet in one shuffle that also deals them into parts.
+    texts = (docs.select(F.col(id).cast("long").alias("id"), F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).filter("id is not null")
+             .select("id", "lang", F.xxhash64("text").alias("key"), _packed_if_marked(marks.ravel(), _mark("id"), F.col("text")).alias("packed"))
+             .filter("packed is not null").select("id", F.struct("key", "lang", "packed").alias("doc")))
+    rows = (texts.unionByName(given, allowMissingColumns=True).repartition(parts, "id")
+            .groupBy("id").agg(F.max("toxic").alias("toxic"), F.min("doc").alias("doc")).filter("toxic in (0, 1) and doc is not null")
+            .withColumn("place", F.xxhash64("id")).sortWithinPartitions("place", "id")
+            .select("toxic", "doc.lang", (F.pmod("place", F.lit(5)) == 0).alias("held"), _slots.asNondeterministic()("doc.packed").alias("slots"))
+            .persist(StorageLevel.DISK_ONLY))
     net = Network.new()
-    for turn in range(PASSES):
-        net = train_in_parts(net, rows.filter("not held"), turn)
+    with brief_shuffle_files(docs.sparkSession):
+        for turn in range(PASSES):
+            net = train_in_parts(net, rows.filter("not held"), turn)
 
     table = net.products(net.vectors)
 

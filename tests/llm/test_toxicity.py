@@ -82,3 +82,26 @@ def test_every_labelled_text_is_learned_from(spark, monkeypatch):
     assert len(set(seen)) == 1 and seen[0][0] == 5 and 1500 < seen[0][1] < 1700
     found = docs.select("doc_id", model.score("text").alias("p")).collect()
     assert sum((r.p >= 0.3) == (r.doc_id % 4 == 0) for r in found) >= 0.97 * len(found)
+
+
+def test_training_leaves_less_on_disk_than_the_labelled_texts(spark):
+    """Few of the texts have a label: the others are not shuffled, and no pass leaves files behind."""
+    rng = random.Random(6)
+    rows = [(i * 7 - 9000, made_up(rng, i % 4 == 0, "y") + f" w{i}" * 1500, "y", None) for i in range(3000)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3).persist()
+    labels = spark.createDataFrame([(r[0], int(i % 4 == 0)) for i, r in enumerate(rows[:600])], "doc_id long, toxic int")
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = disk.getAllFiles()
+        return {f.getName(): f.length() for f in (files.apply(i) for i in range(files.size())) if f.getName().startswith("shuffle_")}
+
+    before, limit = shuffled(), "spark.sql.autoBroadcastJoinThreshold"
+    kept = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        model = toxicity.fit_toxicity(docs, labels)
+    finally:
+        spark.conf.set(limit, kept)
+    assert sum(size for name, size in shuffled().items() if name not in before) < sum(len(r[1]) for r in rows[:600]) / 4
+    assert model.net is not None
