similarity_refresh: deal the item pairs over enough tasks

Symptom: saving and updating the similarity table spilled to disk while pairs were added up.
Evidence: Spark sized the tasks by the ratings they read (19 MB over 8 tasks), but these make 42 million pairs; over 0.9 million ratings 233 MB were spilled, with up to 505 MB of memory in a task.
Fix: count the pairs first and give the shuffles a partition per million pairs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1825 -> 1707 s, shuffle 5.98 -> 9.16 GB, spill 3.34 -> 0.00 GB, read 1.85 -> 2.37 GB, longest task 80 -> 6 s, peak JVM execution memory of a task 1443 -> 438 MB; at 6 GB of input CPU 7533 -> 7102 s, shuffle 23.36 -> 51.27 GB, spill 21.32 -> 0.00 GB, read 7.41 -> 10.61 GB, longest task 293 -> 10 s, peak JVM execution memory of a task 2382 -> 471 MB; with hot keys, at 1 GB of input CPU 2618 -> 2756 s, shuffle 8.59 -> 11.30 GB, spill 4.65 -> 6.75 GB, read 2.61 -> 2.98 GB, longest task 437 -> 462 s, peak JVM execution memory of a task 3709 -> 6394 MB.

@@ -14,10 +14,17 @@ other ratings, which costs one pass over the ratings.
 
 from __future__ import annotations
 
+import math
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orchard.operators.ratings import item_counts, latest_ratings
+from orchard.sources.tables import shuffled_over
+
+#: Pairs that one task adds up or sorts.  That takes about 250 MB, which each core of a small executor has.
+PAIRS_PER_TASK = 1_000_000
 
 
 def co_rated_pairs(ratings: DataFrame) -> DataFrame:
@@ -34,6 +41,29 @@ def co_rated_pairs(ratings: DataFrame) -> DataFrame:
     return a.hint("merge").join(b, "user_id").filter(F.col("item1") < F.col("item2"))
 
 
+def pair_partitions(one: DataFrame) -> int:
+    """How many partitions keep a task to ``PAIRS_PER_TASK`` item pairs; expects one rating per user and item.
+
+    One is enough where so few items are rated that all their pairs fit a task.
+    """
+    items = one.agg(F.approx_count_distinct("item_id")).first()[0]
+    if items * (items - 1) / 2 <= PAIRS_PER_TASK:
+        return 1
+    users = one.filter("user_id is not null").groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    # Ratings count, too: users with a single one make no pairs, but are joined.
+    total = users.agg(F.sum(F.col("n") * (F.col("n") + 1) / 2)).first()[0]
+    return math.ceil((total or 0) / PAIRS_PER_TASK)
+
+
+def room_for_pairs(one: DataFrame) -> AbstractContextManager[None]:
+    """Within this block, queries over the item pairs of ``one`` are dealt over enough tasks for the pairs.
+
+    Few ratings make many pairs, so tasks sized by the ratings they read would hold too many.
+    """
+    partitions, spark = pair_partitions(one), one.sparkSession
+    return shuffled_over(spark, max(partitions, spark.sparkContext.defaultParallelism)) if partitions > 1 else nullcontext()
+
+
 def cosine(sxy: F.Column, sxx: F.Column, syy: F.Column) -> F.Column:
     """The cosine from its three sums, null where a rating vector has no length."""
     denom = F.sqrt(sxx) * F.sqrt(syy)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orchard.operators.ratings import latest_ratings
-from orchard.operators.similarity import cosine, item_pair_sums
+from orchard.operators.similarity import cosine, item_pair_sums, room_for_pairs
 from orchard.sources.tables import read_if_present, staged, write_table
 
 SUMS = ("sxy", "sxx", "syy", "num_pairs")
@@ -43,7 +43,8 @@ def saved_version(spark: SparkSession, folder: str) -> int | None:
 def start_similarities(ratings: DataFrame, folder: str) -> None:
     """Compute the pair table of ``ratings`` and save it, with the ratings in force, in a new ``folder``."""
     one = staged(latest_ratings(ratings), "ratings")
-    _record(ratings.sparkSession, folder, 0, one, item_pair_sums(one))
+    with room_for_pairs(one):
+        _record(ratings.sparkSession, folder, 0, one, item_pair_sums(one))
 
 
 def saved_similarities(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,11 +92,12 @@ def update_similarities(ratings: DataFrame, folder: str) -> DataFrame:
     pairs = spark.read.parquet(f"{folder}/pairs/version={version}")
     columns = ["user_id", "item_id", "rating", "ts"]
     after = staged(latest_ratings(before.select(columns).unionByName(ratings.select(columns))), "ratings")
-    old, gained = pairs.select("item1", "item2", *SUMS).alias("old"), _changes(before, after).alias("gained")
-    none, touched = F.lit(0).cast("long"), F.col("gained.num_pairs").isNotNull()
-    _record(spark, folder, version + 1, after, old.join(gained, ["item1", "item2"], "full").select(
-        "item1", "item2", *((F.coalesce(f"old.{name}", none) + F.coalesce(f"gained.{name}", none)).alias(name) for name in SUMS),
-        F.when(touched, cosine(*(F.col(f"old.{name}").cast("double") for name in SUMS[:3]))).alias("old_score"),
-        F.when(touched, F.coalesce("old.num_pairs", none)).alias("old_num_pairs")))
+    with room_for_pairs(after):
+        old, gained = pairs.select("item1", "item2", *SUMS).alias("old"), _changes(before, after).alias("gained")
+        none, touched = F.lit(0).cast("long"), F.col("gained.num_pairs").isNotNull()
+        _record(spark, folder, version + 1, after, old.join(gained, ["item1", "item2"], "full").select(
+            "item1", "item2", *((F.coalesce(f"old.{name}", none) + F.coalesce(f"gained.{name}", none)).alias(name) for name in SUMS),
+            F.when(touched, cosine(*(F.col(f"old.{name}").cast("double") for name in SUMS[:3]))).alias("old_score"),
+            F.when(touched, F.coalesce("old.num_pairs", none)).alias("old_num_pairs")))
     return (spark.read.parquet(f"{folder}/pairs/version={version + 1}").filter("old_num_pairs is not null")
             .select("item1", "item2", "old_score", "old_num_pairs", "score", "num_pairs"))

@@ -59,6 +59,24 @@ def brief_shuffle_files(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, kept)
 
 
+@contextmanager
+def shuffled_over(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Within this block every shuffle of a query has this many partitions, however few bytes they hold.
+
+    For queries that make far more rows than they read: Spark otherwise merges partitions by what their
+    tasks read, and one task then has to hold what all of them make.
+    """
+    settings = {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    kept = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+
+
 class StagedState:
     """An intermediate table that a loop writes anew in every round, with no more than two versions on disk."""
 

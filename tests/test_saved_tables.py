@@ -12,6 +12,7 @@ import re
 from collections import Counter
 
 from orchard.__main__ import main
+from orchard.operators import similarity
 from orchard.operators.similarity import item_cosine_similarity
 from orchard.operators.similarity_updates import saved_similarities, start_similarities, update_similarities
 from orchard.operators.text_search import search_index, write_index
@@ -45,6 +46,19 @@ def test_updates_in_any_order_equal_a_full_computation(spark, scratch):
             assert (r.score, r.num_pairs) == (after[pair].score, after[pair].num_pairs) and r.num_pairs >= r.old_num_pairs
 
 
+
+def test_saving_and_updating_deal_the_pairs_over_enough_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 100)
+    made = [(user, item, 1 + (user + item) % 5, item) for user in range(20) for item in range(user, user + 16)]
+    frame = lambda part: spark.createDataFrame(part, RATINGS)
+    sizes = lambda version: [r["count"] for r in spark.read.parquet(f"{scratch}/saved/pairs/version={version}").groupBy("_metadata.file_path").count().collect()]
+    before = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    start_similarities(frame(made[:200]), scratch + "/saved")
+    update_similarities(frame(made[200:]), scratch + "/saved")
+    assert max(sizes(0)) <= 100 and max(sizes(1)) <= 100
+    assert rows(saved_similarities(spark, scratch + "/saved")) == rows(item_cosine_similarity(frame(made)))
+    assert before == (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled"))
+
 def test_report_is_read_from_the_saved_table_without_a_join(spark, scratch):
     frame = lambda part: spark.createDataFrame(part, RATINGS)
     start_similarities(frame([(1, 1, 3, 1), (1, 2, 4, 1), (2, 3, 5, 1), (2, 4, 5, 1)]), scratch + "/saved")

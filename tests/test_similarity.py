@@ -69,6 +69,16 @@ def test_saved_table_is_ordered_by_pair(spark, scratch):
     assert pairs == sorted(pairs) and len(pairs) == len(_brute(RATINGS))
 
 
+def test_partitions_follow_the_pairs_and_not_the_ratings(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 100)
+    frame = lambda rows: spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating int")
+    assert similarity.pair_partitions(frame([(1, item, 3) for item in range(40)])) == 9  # 780 pairs and 40 ratings
+    assert similarity.pair_partitions(frame([(user, user, 3) for user in range(820)])) == 9  # no pair, but 820 ratings to join
+    assert similarity.pair_partitions(frame([(user, item, 3) for user in range(90) for item in range(10)])) == 1  # 45 pairs at most
+    assert similarity.pair_partitions(frame([(None, item, 3) for item in range(40)])) == 0  # null users share no item
+    assert similarity.pair_partitions(frame([])) <= 1
+
+
 SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
