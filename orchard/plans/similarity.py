@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from orchard.operators import similarity as ops
 from orchard.operators import similarity_updates as updates
+from orchard.operators.ratings import latest_ratings
 from orchard.plans._io import table, written
 from orchard.plans.ratings import _ratings
 from orchard.session import staging_path
+from orchard.sources.tables import staged
 
 QUERY_ITEM = 1
 #: 1 December 2020, UTC: ratings from then on are the month's new ones.
@@ -19,8 +21,9 @@ NEW_SINCE = 1606780800
 
 def item_similarity_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full pair table, ordered by ``item1, item2``, and return it."""
-    sims = ops.item_cosine_similarity(_ratings(spark, data_dir))
-    return written(sims, "item-similarity", order=["item1", "item2"])
+    one = staged(latest_ratings(_ratings(spark, data_dir)), "ratings")
+    with ops.room_for_pairs(one):
+        return written(ops.item_cosine_similarity(one, dedupe=False), "item-similarity", order=["item1", "item2"])
 
 
 def similar_items_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ import collections
 import math
 
 from orchard.operators import similarity
+from orchard.plans import similarity as jobs
+from tests.sqlcheck import rows
 
 RATINGS = [
     (1, 1, 5, 10), (1, 2, 4, 10), (1, 3, 1, 10),
@@ -79,6 +81,21 @@ def test_partitions_follow_the_pairs_and_not_the_ratings(spark, monkeypatch):
     assert similarity.pair_partitions(frame([])) <= 1
 
 
+def test_pair_table_is_written_by_tasks_of_few_pairs_in_order(spark, scratch, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 100)
+    ratings = spark.createDataFrame([(user, item, 1 + (user + item) % 5, day) for user in range(20) for item in range(user, user + 16) for day in (0, item)],
+                                    "user_id bigint, item_id bigint, rating int, ts bigint")
+    ratings.write.parquet(f"{scratch}/ratings.parquet")
+    table = jobs.item_similarity_table(spark, scratch)
+    files = {}
+    for row in table.select("item1", "item2", "_metadata.file_name").collect():
+        files.setdefault(row.file_name, []).append((row.item1, row.item2))
+    assert max(map(len, files.values())) <= 100
+    in_order = [pair for name in sorted(files) for pair in files[name]]
+    assert in_order == sorted(in_order)
+    assert rows(table) == rows(similarity.item_cosine_similarity(ratings))
+
+
 SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
