@@ -35,10 +35,20 @@ def co_rated_pairs(ratings: DataFrame) -> DataFrame:
     of a set of whole users, so the per-pair partial sums in the same task combine them
     before the shuffle.  Broadcasting one side instead would let every task see every
     user and ship almost every pair from every task.
+
+    A user with more than ``PAIRS_PER_TASK`` pairs is joined in parts: each part has some of the
+    user's ratings as ``item1`` and all of them as ``item2``.  The table of such users is broadcast;
+    it has a row per ``PAIRS_PER_TASK`` pairs at most.
     """
-    a = ratings.select("user_id", F.col("item_id").alias("item1"), F.col("rating").alias("rating1"))
-    b = ratings.select("user_id", F.col("item_id").alias("item2"), F.col("rating").alias("rating2"))
-    return a.hint("merge").join(b, "user_id").filter(F.col("item1") < F.col("item2"))
+    n = F.count(F.lit(1)).cast("double")
+    heavy = (ratings.groupBy("user_id").agg(F.ceil(n * n / 2 / PAIRS_PER_TASK).cast("int").alias("parts"))
+             .filter("parts > 1"))
+    split = ratings.join(F.broadcast(heavy), "user_id", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    a = split.select("user_id", F.pmod(F.xxhash64("item_id"), "parts").cast("int").alias("part"),
+                     F.col("item_id").alias("item1"), F.col("rating").alias("rating1"))
+    b = split.select("user_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                     F.col("item_id").alias("item2"), F.col("rating").alias("rating2"))
+    return a.hint("merge").join(b, ["user_id", "part"]).filter(F.col("item1") < F.col("item2")).drop("part")
 
 
 def pair_partitions(one: DataFrame) -> int:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import collections
 import math
 
+from pyspark.sql import functions as F
+
 from orchard.operators import similarity
 from orchard.plans import similarity as jobs
 from tests.sqlcheck import rows
@@ -96,6 +98,17 @@ def test_pair_table_is_written_by_tasks_of_few_pairs_in_order(spark, scratch, mo
     assert rows(table) == rows(similarity.item_cosine_similarity(ratings))
 
 
+def test_pairs_of_one_user_are_dealt_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 100)
+    ratings = [(0, item, 1 + item % 5) for item in range(60)] + [(1, 3, 2), (1, 5, 4), (None, 3, 1), (None, 5, 1), (2, None, 1), (2, 5, 1)]
+    one = spark.createDataFrame(ratings, "user_id bigint, item_id bigint, rating int")
+    with similarity.room_for_pairs(one):
+        pairs = similarity.co_rated_pairs(one).withColumn("task", F.spark_partition_id()).collect()
+    assert max(collections.Counter(row.task for row in pairs).values()) < 600  # of 1770 pairs of user 0
+    want = [(0, a, b, 1 + a % 5, 1 + b % 5) for b in range(60) for a in range(b)] + [(1, 3, 5, 2, 4)]
+    assert sorted((r.user_id, r.item1, r.item2, r.rating1, r.rating2) for r in pairs) == sorted(want)
+
+
 SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
